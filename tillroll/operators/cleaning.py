@@ -192,3 +192,20 @@ def cleaning_totals(raw: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """Lines removed per rule with shares of the input, totals and retention."""
     return report_from_totals(cleaning_totals(raw))
+
+
+def clean_extract_lines(ingested: DataFrame) -> DataFrame:
+    """Clean ingested extract lines by the same six rules and normalisation.
+
+    'Earlier' for the duplicates rule means the smaller ``(file_name,
+    line_no)``, file name first in binary order, so a repeat inside a file
+    or in another file is a duplicate.
+    """
+    passing = passing_lines(ingested)
+    firsts = passing.groupBy(*RAW_COLUMNS).agg(
+        F.min(F.struct("file_name", "line_no")).alias("_first")
+    )
+    kept = firsts.select("_first.file_name", "_first.line_no", *RAW_COLUMNS)
+    return normalize(kept).select(
+        "file_name", "line_no", *RAW_COLUMNS, "total_amount", "is_return"
+    )

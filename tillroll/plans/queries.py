@@ -337,3 +337,23 @@ def build_star_run(spark, folder):
         root,
     )
     return counts
+
+
+# ---------------------------------------------------------------------------
+# Extract files
+
+
+def ingest_extract_files(spark, folder):
+    from tillroll.sources import extracts
+
+    return extracts.ingest_extract_lines(tables.extract_lines(spark, folder))
+
+
+def extract_bad_lines(spark, folder):
+    from tillroll.sources import extracts
+
+    return extracts.extract_bad_lines(tables.extract_lines(spark, folder))
+
+
+def clean_extract_lines(spark, folder):
+    return cleaning.clean_extract_lines(ingest_extract_files(spark, folder))
