@@ -52,7 +52,7 @@ def dim_country(clean: DataFrame, regions: DataFrame, load_ts=None) -> DataFrame
     with_region = names.join(lookup, "country_name", "left").withColumn(
         "region", F.coalesce(F.col("region"), F.lit(UNMAPPED_REGION))
     )
-    keyed = number_rows(with_region, [F.col("country_name").asc_nulls_last()], "country_key")
+    keyed = number_rows(with_region, ["country_name"], "country_key")
     return conform(keyed.withColumn("created_at", load_time(load_ts)), DIM_COUNTRY)
 
 
@@ -95,7 +95,7 @@ def dim_product(clean: DataFrame, keywords: DataFrame, load_ts=None) -> DataFram
         )
     )
     categorized = firsts.withColumn("product_category", category_of(F.col("description"), keywords))
-    keyed = number_rows(categorized, [F.col("stock_code").asc_nulls_last()], "product_key")
+    keyed = number_rows(categorized, ["stock_code"], "product_key")
     ts = load_time(load_ts)
     return conform(keyed.withColumns({"created_at": ts, "updated_at": ts}), DIM_PRODUCT)
 
@@ -147,7 +147,7 @@ def customer_profile(clean: DataFrame) -> DataFrame:
 def dim_customer(clean: DataFrame, load_ts=None) -> DataFrame:
     """One row per customer with a primary country; keys follow ``customer_id``."""
     profile = customer_profile(clean).where(F.col("country").isNotNull()).drop("total_spend")
-    keyed = number_rows(profile, [F.col("customer_id").asc_nulls_last()], "customer_key")
+    keyed = number_rows(profile, ["customer_id"], "customer_key")
     ts = load_time(load_ts)
     return conform(keyed.withColumns({"created_at": ts, "updated_at": ts}), DIM_CUSTOMER)
 

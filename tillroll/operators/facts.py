@@ -74,13 +74,15 @@ def unresolved_key_counts(keyed: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
-def fact_rows(keyed: DataFrame, load_ts=None) -> DataFrame:
+def fact_rows(keyed: DataFrame, load_ts=None, lines: DataFrame | None = None) -> DataFrame:
     """Fact rows from keyed lines; ``sales_id`` numbers them in ``source_order``.
 
-    Money is rounded once, here, half away from zero to 2 places: a price of
-    0.001 is stored as 0.00.
+    ``lines`` (the cleaned lines the fact is built from) lets the numbering
+    find its bucket boundaries with a one-column scan instead of evaluating
+    the key joins twice.  Money is rounded once, here, half away from zero
+    to 2 places: a price of 0.001 is stored as 0.00.
     """
-    numbered = number_rows(keyed, [F.col("source_order").asc()], "sales_id")
+    numbered = number_rows(keyed, ["source_order"], "sales_id", cuts_from=lines)
     return conform(
         numbered.withColumns(
             {
@@ -98,7 +100,7 @@ def fact_sales(clean: DataFrame, dims: Dimensions, load_ts=None) -> DataFrame:
     """One row per cleaned line whose four keys all resolve."""
     keyed = resolve_keys(clean, dims)
     complete = keyed.dropna(subset=list(KEY_COLUMNS.values()))
-    return fact_rows(complete, load_ts)
+    return fact_rows(complete, load_ts, lines=clean)
 
 
 def fact_sales_unknown_customer(lines: DataFrame, dims: Dimensions, load_ts=None) -> DataFrame:
@@ -111,4 +113,4 @@ def fact_sales_unknown_customer(lines: DataFrame, dims: Dimensions, load_ts=None
         "customer_key", F.coalesce(F.col("customer_key"), F.lit(0).cast("bigint"))
     )
     complete = keyed.dropna(subset=["product_key", "date_key", "country_key"])
-    return fact_rows(complete, load_ts)
+    return fact_rows(complete, load_ts, lines=lines)

@@ -1,72 +1,71 @@
 """Dense surrogate keys and global ranks without a single-partition window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-task.  Both helpers here keep the work spread out:
-
-* ``number_rows`` range-partitions by the ordering key, numbers rows inside
-  each partition, and adds the row count of all earlier partitions.  The
-  per-partition counts are one row per partition, so the offset table is
-  bounded by the partition count, not by the data.
-* ``rank_rows`` cuts the ordering value into buckets at approximate
-  quantiles, ranks inside each bucket (ties always share a bucket), and adds
-  the number of rows in buckets that rank ahead of it.
+task.  Both helpers here cut the ordering value into buckets first:
+
+1. cut points are found once, on a bounded summary (approximate quantiles
+   for numbers, a bounded sample for text), and come to the driver as a
+   short list of literals;
+2. every row's bucket is a pure function of its value (a balanced tree of
+   comparisons against those literals), so rows are numbered or ranked
+   inside their bucket by an ordinary partitioned window;
+3. the row counts of earlier buckets, one small row per bucket, are added.
+
+Because the bucket is a function of the value, equal values share a
+bucket, every bucket holds a contiguous range of the order, and recomputing
+any part of the plan after a lost executor gives the same numbers.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+ROWS_PER_BUCKET = 2_000_000
+MIN_ROWS_PER_BUCKET = 5_000
+_SAMPLE_PER_BUCKET = 64
+_MAX_BUCKETS = 4_096
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _bucket_count(df: DataFrame, n: int, buckets: int | None) -> int:
+    if buckets:
+        return max(1, min(int(buckets), _MAX_BUCKETS))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    by_size = math.ceil(n / ROWS_PER_BUCKET)
+    by_parallelism = min(parts, math.ceil(n / MIN_ROWS_PER_BUCKET))
+    return max(1, min(max(by_size, by_parallelism), _MAX_BUCKETS))
 
 
-def number_rows(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name`` = 1..n following ``order``, which must be unique per row.
+def cut_points(values: DataFrame, column: str, buckets: int | None = None) -> list:
+    """Sorted distinct values splitting ``column`` into about ``buckets`` equal parts.
 
-    The range exchange uses an explicit partition count, so adaptive
-    execution never coalesces it and both uses of it see the same
-    partitions.  Offsets come from one count per partition.
+    Numbers use ``approxQuantile``; other types use a seeded sample whose
+    size is bounded by the bucket count.  Only the cut points reach the
+    driver.
     """
-    parts = _partitions(df, num_partitions)
-    ranged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    # One row per range partition: bounded by the partition count.
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
-        .drop("_mid", "_part", "_local", "_offset")
-    )
+    col = values.select(column).where(F.col(column).isNotNull())
+    n = col.count()
+    nb = _bucket_count(values, n, buckets)
+    if nb <= 1 or n == 0:
+        return []
+    dtype = col.schema[column].dataType
+    if isinstance(dtype, T.NumericType):
+        probs = [i / nb for i in range(1, nb)]
+        qs = col.select(F.col(column).cast("double").alias(column)).approxQuantile(column, probs, 0.001)
+        return sorted({q for q in qs if q is not None})
+    fraction = min(1.0, nb * _SAMPLE_PER_BUCKET / n)
+    sample = sorted(r[0] for r in col.sample(fraction=fraction, seed=17).limit(nb * _SAMPLE_PER_BUCKET * 2).collect())
+    if not sample:
+        return []
+    step = len(sample) / nb
+    return sorted({sample[int(i * step)] for i in range(1, nb) if int(i * step) < len(sample)})
 
 
-def _bucket_of(value: Column, cuts: list[float]) -> Column:
+def _bucket_of(value: Column, cuts: list) -> Column:
     """Number of cut points <= value, as a balanced tree of comparisons."""
 
     def build(lo: int, hi: int) -> Column:
@@ -78,13 +77,57 @@ def _bucket_of(value: Column, cuts: list[float]) -> Column:
     return build(0, len(cuts))
 
 
-def value_cut_points(df: DataFrame, value: str, buckets: int, rel_err: float = 0.001) -> list[float]:
-    """Distinct approximate quantiles of ``value`` splitting it into ``buckets`` parts."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    qs = df.select(F.col(value).cast("double").alias(value)).approxQuantile(value, probs, rel_err)
-    return sorted({q for q in qs if q is not None})
+def bucket_column(column: str, cuts: list, descending: bool = False, numeric: bool = True) -> Column:
+    """Bucket index of ``column`` in order; nulls go to a last bucket of their own."""
+    v = F.col(column).cast("double") if numeric else F.col(column)
+    raw = _bucket_of(v, cuts)
+    top = len(cuts)
+    ordered = (F.lit(top) - raw) if descending else raw
+    return F.when(F.col(column).isNull(), F.lit(top + 1)).otherwise(ordered)
+
+
+def _offsets(sizes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows in earlier buckets of the same group: a window over one row per bucket."""
+    w = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(
+        *partition_by, "_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
+    )
+
+
+def _join_offsets(local: DataFrame, offsets: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    keys = [*partition_by, "_bucket"]
+    cond = None
+    for k in keys:
+        c = F.col(f"l.{k}").eqNullSafe(F.col(f"o.{k}"))
+        cond = c if cond is None else cond & c
+    return local.alias("l").join(offsets.alias("o"), cond, "left")
+
+
+def number_rows(
+    df: DataFrame,
+    order: Sequence[str],
+    name: str,
+    buckets: int | None = None,
+    cuts_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1..n following ``order`` (ascending, nulls last).
+
+    ``order`` must identify rows uniquely.  Buckets are cut on the first
+    order column; ``cuts_from`` may supply a cheaper frame holding the same
+    values (for instance the stored lines a fact is built from).
+    """
+    first = order[0]
+    source = cuts_from if cuts_from is not None else df
+    cuts = cut_points(source, first, buckets)
+    numeric = isinstance(df.schema[first].dataType, T.NumericType)
+    keyed = df.withColumn("_bucket", bucket_column(first, cuts, numeric=numeric))
+    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    local = keyed.withColumn("_local", F.row_number().over(w))
+    sizes = local.groupBy("_bucket").agg(F.max("_local").alias("_n"))
+    out = _join_offsets(local, F.broadcast(_offsets(sizes, [])), [])
+    return out.select(
+        "l.*", (F.col("o._offset") + F.col("l._local")).cast("bigint").alias(name)
+    ).drop("_bucket", "_local")
 
 
 def rank_rows(
@@ -97,41 +140,19 @@ def rank_rows(
 ) -> DataFrame:
     """Add ``name`` = SQL ``RANK()`` of ``value`` within ``partition_by``.
 
-    Rows with a larger value (smaller when ``descending`` is false) rank
-    ahead; equal values share a rank and leave a gap.  Null values rank
-    last.  The value is cut into buckets at approximate quantiles; ties fall
-    in one bucket, each bucket is ranked on its own, and the rows of earlier
-    buckets are added.  Only the bucket boundaries come to the driver.
+    Larger values rank first when ``descending``; equal values share a rank
+    and leave a gap; nulls rank last.
     """
-    nb = buckets or _partitions(df, None)
-    cuts = value_cut_points(df.where(F.col(value).isNotNull()), value, nb)
-    v = F.col(value).cast("double")
-    raw_bucket = _bucket_of(v, cuts)
-    top = len(cuts)
-    ordered = (F.lit(top) - raw_bucket) if descending else raw_bucket
-    bucket = F.when(F.col(value).isNull(), F.lit(top + 1)).otherwise(ordered)
-    keyed = df.withColumn("_bucket", bucket)
+    cuts = cut_points(df, value, buckets)
+    numeric = isinstance(df.schema[value].dataType, T.NumericType)
+    keyed = df.withColumn("_bucket", bucket_column(value, cuts, descending=descending, numeric=numeric))
     sort = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     w = Window.partitionBy(*partition_by, "_bucket").orderBy(sort)
-    local = keyed.withColumn("_local", F.rank().over(w))
-    sizes = keyed.groupBy(*partition_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        *partition_by,
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*partition_by)
-                .orderBy("_bucket")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+    local = keyed.withColumn("_local", F.rank().over(w)).withColumn(
+        "_count", F.count(F.lit(1)).over(Window.partitionBy(*partition_by, "_bucket"))
     )
-    join_keys = [F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}")) for c in [*partition_by, "_bucket"]]
-    cond = join_keys[0]
-    for k in join_keys[1:]:
-        cond = cond & k
-    out = local.alias("l").join(offsets.alias("o"), cond, "left")
+    sizes = local.groupBy(*partition_by, "_bucket").agg(F.max("_count").alias("_n"))
+    out = _join_offsets(local, _offsets(sizes, partition_by), partition_by)
     return out.select(
         "l.*", (F.col("o._offset") + F.col("l._local")).cast("bigint").alias(name)
-    ).drop("_bucket", "_local")
+    ).drop("_bucket", "_local", "_count")

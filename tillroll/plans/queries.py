@@ -77,13 +77,31 @@ def return_lines(spark, folder):
     return cleaning.return_lines(_raw(spark, folder))
 
 
+def snapshot_root(spark: SparkSession, folder: str) -> str:
+    """Run folder of the cleaned snapshots of this version of ``folder``'s invoice lines."""
+    fp = star_build.input_fingerprint(spark, [tables.table_path(folder, "invoice_lines")])
+    return job_root(spark, "cleaned", fp)
+
+
+def warehouse_root(spark: SparkSession, folder: str, part: str) -> str:
+    paths = [tables.table_path(folder, t) for t in STAR_INPUTS]
+    return job_root(spark, "warehouse", star_build.input_fingerprint(spark, paths), part)
+
+
 def clean_invoice_lines(spark, folder):
     """Clean into a new snapshot (with its report and marker) and read it back."""
-    root = job_root(spark, "cleaned")
+    root = snapshot_root(spark, folder)
     run_id = star_build.clean_run(spark, _raw(spark, folder), root)
     return snapshots.read_snapshot(spark, root, run_id, "cleaned")
 
 
+def _ensure_snapshot(spark, folder) -> str:
+    root = snapshot_root(spark, folder)
+    if not snapshots.complete_runs(spark, root):
+        star_build.clean_run(spark, _raw(spark, folder), root)
+    return root
+
+
 # ---------------------------------------------------------------------------
 # Dimensions
 
@@ -357,3 +375,68 @@ def extract_bad_lines(spark, folder):
 
 def clean_extract_lines(spark, folder):
     return cleaning.clean_extract_lines(ingest_extract_files(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Warehouse loads and exports
+
+
+def load_dimensions(spark, folder):
+    """Store the dimensions of the newest complete snapshot as a new run; row counts."""
+    from tillroll.plans import jobs
+
+    return jobs.load_dimensions(
+        spark,
+        _ensure_snapshot(spark, folder),
+        warehouse_root(spark, folder, "dimensions"),
+        tables.country_regions(spark, folder),
+        tables.category_keywords(spark, folder),
+    )
+
+
+def load_fact_sales(spark, folder):
+    """Store the fact from the newest snapshot and stored dimensions; the load checks."""
+    from tillroll.plans import jobs
+
+    snap = _ensure_snapshot(spark, folder)
+    dims_root = warehouse_root(spark, folder, "dimensions")
+    if not snapshots.complete_runs(spark, dims_root):
+        load_dimensions(spark, folder).collect()
+    checks, _ = jobs.load_fact_sales(spark, snap, dims_root, warehouse_root(spark, folder, "facts"))
+    return checks
+
+
+def reload_unchanged_check(spark, folder):
+    """Build and store the star twice from the same inputs and compare the stored tables."""
+    from tillroll.plans import jobs
+    from tillroll.sources.snapshots import new_run_id
+
+    root = job_root(spark, "reload_check", new_run_id())
+    args = (_raw(spark, folder), tables.country_regions(spark, folder), tables.category_keywords(spark, folder))
+    first, _ = star_build.build_star_run(spark, *args, root)
+    second, _ = star_build.build_star_run(spark, *args, root)
+    return jobs.reload_unchanged_check(
+        star_build.read_star(spark, root, first), star_build.read_star(spark, root, second)
+    )
+
+
+def export_clean_csv(spark, folder):
+    """Write the cleaned lines as a CSV snapshot under a new run and read it back."""
+    from tillroll.plans import jobs
+
+    root = job_root(spark, "csv", star_build.input_fingerprint(spark, [tables.table_path(folder, "invoice_lines")]))
+    return jobs.export_clean_csv(spark, _clean(spark, folder), root)
+
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def export_fact_database(spark, folder):
+    """Copy the fact to an in-memory Derby table private to this process; read it back."""
+    import uuid
+
+    from tillroll.plans import jobs
+
+    fact = published_star(spark, folder).fact_sales
+    url = f"jdbc:derby:memory:tillroll_{uuid.uuid4().hex[:12]};create=true"
+    return jobs.export_fact_database(spark, fact, url, DERBY_DRIVER)
