@@ -80,7 +80,7 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         F.size("_f").alias("_n"),
-        *[F.col("_f")[i].alias(name) for i, name in enumerate(_FIELD_NAMES)],
+        *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(_FIELD_NAMES)],
     )
     typed = texts.select(
         "file_name",
