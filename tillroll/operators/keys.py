@@ -40,25 +40,40 @@ def _bucket_count(df: DataFrame, n: int, buckets: int | None) -> int:
     return max(1, min(max(by_size, by_parallelism), _MAX_BUCKETS))
 
 
+_PROBES = 1_024
+
+
 def cut_points(values: DataFrame, column: str, buckets: int | None = None) -> list:
     """Sorted distinct values splitting ``column`` into about ``buckets`` equal parts.
 
-    Numbers use ``approxQuantile``; other types use a seeded sample whose
-    size is bounded by the bucket count.  Only the cut points reach the
-    driver.
+    Numbers take the count and ``percentile_approx`` at fixed probes in one
+    aggregation, and keep the probes the bucket count needs.  Other types
+    count first, then take a seeded sample bounded by the bucket count.
+    Only the cut points reach the driver, as values of the column's type.
     """
     col = values.select(column).where(F.col(column).isNotNull())
+    dtype = col.schema[column].dataType
+    if isinstance(dtype, T.NumericType):
+        probes = [i / _PROBES for i in range(1, _PROBES)]
+        row = col.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx(column, probes, 10 * _PROBES).alias("q"),
+        ).first()
+        n = row["n"]
+        nb = _bucket_count(values, n, buckets)
+        if nb <= 1 or n == 0 or row["q"] is None:
+            return []
+        qs = row["q"]
+        picks = [qs[min(len(qs) - 1, max(0, round(i * _PROBES / nb) - 1))] for i in range(1, nb)]
+        return sorted(set(picks))
     n = col.count()
     nb = _bucket_count(values, n, buckets)
     if nb <= 1 or n == 0:
         return []
-    dtype = col.schema[column].dataType
-    if isinstance(dtype, T.NumericType):
-        probs = [i / nb for i in range(1, nb)]
-        qs = col.select(F.col(column).cast("double").alias(column)).approxQuantile(column, probs, 0.001)
-        return sorted({q for q in qs if q is not None})
     fraction = min(1.0, nb * _SAMPLE_PER_BUCKET / n)
-    sample = sorted(r[0] for r in col.sample(fraction=fraction, seed=17).limit(nb * _SAMPLE_PER_BUCKET * 2).collect())
+    sample = sorted(
+        r[0] for r in col.sample(fraction=fraction, seed=17).limit(nb * _SAMPLE_PER_BUCKET * 2).collect()
+    )
     if not sample:
         return []
     step = len(sample) / nb
@@ -77,9 +92,9 @@ def _bucket_of(value: Column, cuts: list) -> Column:
     return build(0, len(cuts))
 
 
-def bucket_column(column: str, cuts: list, descending: bool = False, numeric: bool = True) -> Column:
+def bucket_column(column: str, cuts: list, descending: bool = False) -> Column:
     """Bucket index of ``column`` in order; nulls go to a last bucket of their own."""
-    v = F.col(column).cast("double") if numeric else F.col(column)
+    v = F.col(column)
     raw = _bucket_of(v, cuts)
     top = len(cuts)
     ordered = (F.lit(top) - raw) if descending else raw
@@ -119,8 +134,7 @@ def number_rows(
     first = order[0]
     source = cuts_from if cuts_from is not None else df
     cuts = cut_points(source, first, buckets)
-    numeric = isinstance(df.schema[first].dataType, T.NumericType)
-    keyed = df.withColumn("_bucket", bucket_column(first, cuts, numeric=numeric))
+    keyed = df.withColumn("_bucket", bucket_column(first, cuts))
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     local = keyed.withColumn("_local", F.row_number().over(w))
     sizes = local.groupBy("_bucket").agg(F.max("_local").alias("_n"))
@@ -144,8 +158,7 @@ def rank_rows(
     and leave a gap; nulls rank last.
     """
     cuts = cut_points(df, value, buckets)
-    numeric = isinstance(df.schema[value].dataType, T.NumericType)
-    keyed = df.withColumn("_bucket", bucket_column(value, cuts, descending=descending, numeric=numeric))
+    keyed = df.withColumn("_bucket", bucket_column(value, cuts, descending=descending))
     sort = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     w = Window.partitionBy(*partition_by, "_bucket").orderBy(sort)
     local = keyed.withColumn("_local", F.rank().over(w)).withColumn(

@@ -385,6 +385,21 @@ def monthly_revenue_from_lines(clean: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
+VIEWS = {
+    "vw_monthly_revenue": vw_monthly_revenue,
+    "vw_product_performance": vw_product_performance,
+    "vw_customer_summary": vw_customer_summary,
+    "vw_country_revenue": vw_country_revenue,
+}
+
+
+def register_view(name: str, star: Star) -> DataFrame:
+    """Build one view and register it as a temporary view under ``name``."""
+    df = VIEWS[name](star)
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def register_views(star: Star) -> dict[str, DataFrame]:
     """Register the four views as temporary views under their names."""
     views = {

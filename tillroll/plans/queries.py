@@ -257,19 +257,19 @@ def top_customers_per_segment(spark, folder):
 
 
 def vw_monthly_revenue(spark, folder):
-    return reports.register_views(published_star(spark, folder))["vw_monthly_revenue"]
+    return reports.register_view("vw_monthly_revenue", published_star(spark, folder))
 
 
 def vw_product_performance(spark, folder):
-    return reports.register_views(published_star(spark, folder))["vw_product_performance"]
+    return reports.register_view("vw_product_performance", published_star(spark, folder))
 
 
 def vw_customer_summary(spark, folder):
-    return reports.register_views(published_star(spark, folder))["vw_customer_summary"]
+    return reports.register_view("vw_customer_summary", published_star(spark, folder))
 
 
 def vw_country_revenue(spark, folder):
-    return reports.register_views(published_star(spark, folder))["vw_country_revenue"]
+    return reports.register_view("vw_country_revenue", published_star(spark, folder))
 
 
 def monthly_revenue_from_raw(spark, folder):

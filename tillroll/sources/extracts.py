@@ -75,33 +75,25 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     base = lines.select("file_name", "line_no", decoded_line(F.col("raw")).alias("line")).withColumn(
         "_f", split
     )
-    texts = base.select(
-        "file_name",
-        "line_no",
-        "line",
+    text = {name: F.get(F.col("_f"), i) for i, name in enumerate(_FIELD_NAMES)}
+    fields = F.struct(
         F.size("_f").alias("_n"),
-        *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(_FIELD_NAMES)],
-    )
-    typed = texts.select(
-        "file_name",
-        "line_no",
-        "line",
-        "_n",
-        "invoice_no",
-        "stock_code",
-        "description",
-        F.when(F.col("quantity").rlike(_INTEGER), F.col("quantity").try_cast("int")).alias("quantity"),
-        _parse_time(F.col("invoice_date")).alias("invoice_date"),
-        F.when(F.col("unit_price").rlike(_PRICE), F.col("unit_price").try_cast(PRICE)).alias(
-            "unit_price"
-        ),
+        text["invoice_no"].alias("invoice_no"),
+        text["stock_code"].alias("stock_code"),
+        text["description"].alias("description"),
+        F.when(text["quantity"].rlike(_INTEGER), text["quantity"].try_cast("int")).alias("quantity"),
+        _parse_time(text["invoice_date"]).alias("invoice_date"),
+        F.when(text["unit_price"].rlike(_PRICE), text["unit_price"].try_cast(PRICE)).alias("unit_price"),
         F.when(
-            F.col("customer_id").rlike(_CUSTOMER),
-            F.regexp_extract("customer_id", _CUSTOMER, 1).try_cast("bigint"),
+            text["customer_id"].rlike(_CUSTOMER),
+            F.regexp_extract(text["customer_id"], _CUSTOMER, 1).try_cast("bigint"),
         ).alias("customer_id"),
-        "country",
-        F.col("customer_id").isNull().alias("_no_cust"),
+        text["country"].alias("country"),
+        text["customer_id"].isNull().alias("_no_cust"),
     )
+    # A generator is a barrier: filters on the parsed columns stay above it,
+    # so the split runs once per line instead of once per reference.
+    typed = base.select("file_name", "line_no", "line", F.inline(F.array(fields)))
     reason = (
         F.when(F.col("_n") != 8, F.lit("field_count"))
         .when(F.col("quantity").isNull(), F.lit("quantity"))
