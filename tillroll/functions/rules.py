@@ -52,6 +52,26 @@ def first_failed_rule(skip: tuple[str, ...] = (), codes: list[str] | None = None
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def passes_rules(skip: tuple[str, ...] = (), codes: list[str] | None = None) -> Column:
+    """True when the line passes rules 1-5, as a conjunction Parquet can push down.
+
+    Never null: ``x IS NOT NULL AND x > 0`` is false for a null ``x``.
+    """
+    codes = NON_PRODUCT_CODES if codes is None else codes
+    parts = {
+        "null_customer_id": F.col("customer_id").isNotNull(),
+        "cancelled_orders": ~F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)),
+        "non_product_codes": ~F.coalesce(F.col("stock_code").isin(codes), F.lit(False)),
+        "invalid_quantity": F.col("quantity").isNotNull() & (F.col("quantity") > 0),
+        "invalid_price": F.col("unit_price").isNotNull() & (F.col("unit_price") > 0),
+    }
+    expr = F.lit(True)
+    for name, cond in parts.items():
+        if name not in skip:
+            expr = expr & cond
+    return expr
+
+
 def segment_of(spend: Column | str) -> Column:
     """Spend segment for a lifetime spend; exactly 200 is Mid Value."""
     spend = F.col(spend) if isinstance(spend, str) else spend

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.money import div_round
-from tillroll.functions.rules import RULES, first_failed_rule
+from tillroll.functions.rules import RULES, first_failed_rule, passes_rules
 from tillroll.functions.text import clean_description, clean_stock_code
 from tillroll.schemas import AMOUNT, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
@@ -38,7 +38,7 @@ def tag_rules(raw: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
 
 def passing_lines(raw: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
     """Lines that pass rules 1-5 (a plain filter, pushed down to the scan)."""
-    return tag_rules(raw, skip).where(F.col(RULE).isNull()).drop(RULE)
+    return raw.where(passes_rules(skip))
 
 
 def first_copies(lines: DataFrame, order_col: str = "source_order", keys=None) -> DataFrame:
@@ -86,8 +86,8 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     ``source_order``; the first copy is kept and so is absent here.
     """
     tagged = tag_rules(raw.select(RAW_SCHEMA.fieldNames()))
-    failed = tagged.where(F.col(RULE).isNotNull())
-    passing = tagged.where(F.col(RULE).isNull())
+    failed = tagged.where(~passes_rules())
+    passing = tagged.where(passes_rules())
     w = Window.partitionBy(*RAW_COLUMNS).orderBy("source_order")
     copies = (
         passing.withColumn("_copy", F.row_number().over(w))
@@ -100,8 +100,9 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 def cancelled_lines(raw: DataFrame) -> DataFrame:
     """Lines charged to ``cancelled_orders``: a customer, and an upper-case ``C`` invoice."""
-    tagged = tag_rules(raw.select(RAW_SCHEMA.fieldNames()))
-    return tagged.where(F.col(RULE) == "cancelled_orders").drop(RULE)
+    return raw.select(RAW_SCHEMA.fieldNames()).where(
+        F.col("customer_id").isNotNull() & F.col("invoice_no").startswith("C")
+    )
 
 
 def return_lines(raw: DataFrame) -> DataFrame:

@@ -75,14 +75,20 @@ def clean_and_store(spark: SparkSession, raw: DataFrame, root: str, run_id: str)
     kept_seen = Observation("kept")
     cleaned = cleaned.observe(kept_seen, F.count(F.lit(1)).alias("final_rows"))
     snapshots.write_snapshot(cleaned, root, run_id, "cleaned")
-    totals = dict(seen.get)
-    final_rows = int(kept_seen.get.get("final_rows", 0))
-    row = {f"removed_{r}": int(totals.get(f"removed_{r}", 0) or 0) for r in RULES[:-1]}
-    row["removed_duplicates"] = int(totals.get("passing", 0) or 0) - final_rows
-    row["initial_rows"] = int(totals.get("initial_rows", 0) or 0)
-    row["final_rows"] = final_rows
-    cols = [f"removed_{r}" for r in RULES] + ["initial_rows", "final_rows"]
-    totals_df = spark.createDataFrame([tuple(row[c] for c in cols)], ", ".join(f"{c} bigint" for c in cols))
+    try:
+        totals = dict(seen.get)
+        final_rows = int(kept_seen.get.get("final_rows", 0))
+    except Exception:
+        # The optimiser can drop a plan over provably empty input, and its
+        # metrics with it; count in one aggregate instead.
+        totals_df = cleaning.cleaning_totals(raw)
+    else:
+        row = {f"removed_{r}": int(totals.get(f"removed_{r}", 0) or 0) for r in RULES[:-1]}
+        row["removed_duplicates"] = int(totals.get("passing", 0) or 0) - final_rows
+        row["initial_rows"] = int(totals.get("initial_rows", 0) or 0)
+        row["final_rows"] = final_rows
+        cols = [f"removed_{r}" for r in RULES] + ["initial_rows", "final_rows"]
+        totals_df = spark.createDataFrame([tuple(row[c] for c in cols)], ", ".join(f"{c} bigint" for c in cols))
     report = cleaning.report_from_totals(totals_df)
     report.coalesce(1).write.mode("errorifexists").parquet(f"{snapshots.run_path(root, run_id)}/cleaning_report")
     return spark.read.parquet(f"{snapshots.run_path(root, run_id)}/cleaning_report")
@@ -116,7 +122,13 @@ def write_table(df: DataFrame, root: str, run_id: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
-    df = spark.read.parquet(f"{snapshots.run_path(root, run_id)}/{name}")
+    """A stored star table, read with its fixed schema (so an empty table reads too)."""
+    from pyspark.sql import types as T
+
+    schema = SCHEMAS[name]
+    if name == "fact_sales":
+        schema = T.StructType(schema.fields + [T.StructField("month_key", T.IntegerType())])
+    df = spark.read.schema(schema).parquet(f"{snapshots.run_path(root, run_id)}/{name}")
     return conform(df, SCHEMAS[name])
 
 
@@ -193,10 +205,14 @@ def store_fact(spark, clean: DataFrame, dims: Dimensions, root: str, run_id: str
         F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue"),
     )
     write_table(built, root, run_id, "fact_sales")
-    m = seen.get
-    summary = spark.createDataFrame(
-        [(int(m.get("rows", 0) or 0), m.get("revenue") or 0)], "rows bigint, revenue decimal(38,2)"
-    )
+    try:
+        m = seen.get
+        summary = spark.createDataFrame(
+            [(int(m.get("rows", 0) or 0), m.get("revenue") or 0)], "rows bigint, revenue decimal(38,2)"
+        )
+    except Exception:
+        # No metrics when the plan was optimised away over empty input.
+        summary = validation.fact_summary(facts.fact_sales(clean, dims, load_ts))
     stored = Star(
         dims.customer, dims.product, dims.date, dims.country, read_table(spark, root, run_id, "fact_sales")
     )
