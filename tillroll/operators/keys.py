@@ -6,8 +6,8 @@ task.  Both helpers here cut the ordering value into buckets first:
 1. cut points are found once, on a bounded summary (approximate quantiles
    for numbers, a bounded sample for text), and come to the driver as a
    short list of literals;
-2. every row's bucket is a pure function of its value (a balanced tree of
-   comparisons against those literals), so rows are numbered or ranked
+2. every row's bucket is a pure function of its value (a binary search in
+   an array literal of the cut points), so rows are numbered or ranked
    inside their bucket by an ordinary partitioned window;
 3. the row counts of earlier buckets, one small row per bucket, are added.
 
@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 
 ROWS_PER_BUCKET = 2_000_000
 MIN_ROWS_PER_BUCKET = 5_000
-_SAMPLE_PER_BUCKET = 64
-_MAX_BUCKETS = 4_096
+_MAX_BUCKETS = 65_536
+_MAX_SAMPLE = 1_000_000
 
 
 def _bucket_count(df: DataFrame, n: int, buckets: int | None) -> int:
@@ -47,9 +47,11 @@ def cut_points(values: DataFrame, column: str, buckets: int | None = None) -> li
     """Sorted distinct values splitting ``column`` into about ``buckets`` equal parts.
 
     Numbers take the count and ``percentile_approx`` at fixed probes in one
-    aggregation, and keep the probes the bucket count needs.  Other types
-    count first, then take a seeded sample bounded by the bucket count.
-    Only the cut points reach the driver, as values of the column's type.
+    aggregation, and keep the probes the bucket count needs; more buckets
+    than probes (billions of rows) take a second pass with one probe per
+    bucket.  Other types count first, then take a seeded sample bounded by
+    the bucket count.  Only the cut points reach the driver, as values of
+    the column's type.
     """
     col = values.select(column).where(F.col(column).isNotNull())
     dtype = col.schema[column].dataType
@@ -63,6 +65,9 @@ def cut_points(values: DataFrame, column: str, buckets: int | None = None) -> li
         nb = _bucket_count(values, n, buckets)
         if nb <= 1 or n == 0 or row["q"] is None:
             return []
+        if nb >= _PROBES:
+            fine = [i / nb for i in range(1, nb)]
+            return sorted(set(col.agg(F.percentile_approx(column, fine, 4 * nb)).first()[0]))
         qs = row["q"]
         picks = [qs[min(len(qs) - 1, max(0, round(i * _PROBES / nb) - 1))] for i in range(1, nb)]
         return sorted(set(picks))
@@ -70,9 +75,10 @@ def cut_points(values: DataFrame, column: str, buckets: int | None = None) -> li
     nb = _bucket_count(values, n, buckets)
     if nb <= 1 or n == 0:
         return []
-    fraction = min(1.0, nb * _SAMPLE_PER_BUCKET / n)
+    per_bucket = max(8, min(64, _MAX_SAMPLE // nb))
+    fraction = min(1.0, nb * per_bucket / n)
     sample = sorted(
-        r[0] for r in col.sample(fraction=fraction, seed=17).limit(nb * _SAMPLE_PER_BUCKET * 2).collect()
+        r[0] for r in col.sample(fraction=fraction, seed=17).limit(nb * per_bucket * 2).collect()
     )
     if not sample:
         return []
@@ -80,25 +86,33 @@ def cut_points(values: DataFrame, column: str, buckets: int | None = None) -> li
     return sorted({sample[int(i * step)] for i in range(1, nb) if int(i * step) < len(sample)})
 
 
-def _bucket_of(value: Column, cuts: list) -> Column:
-    """Number of cut points <= value, as a balanced tree of comparisons."""
+def with_bucket(df: DataFrame, column: str, cuts: list, name: str = "_bucket", descending: bool = False) -> DataFrame:
+    """Add ``name``: the bucket of ``column`` among sorted ``cuts``; nulls get a last bucket.
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value >= F.lit(cuts[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return build(0, len(cuts))
-
-
-def bucket_column(column: str, cuts: list, descending: bool = False) -> Column:
-    """Bucket index of ``column`` in order; nulls go to a last bucket of their own."""
+    The bucket is the number of cut points <= the value, found by a binary
+    search over one array literal: about log2(len(cuts)) small projections,
+    each one comparison, so even tens of thousands of cut points stay inside
+    generated code.  Buckets count up with the value, or down when
+    ``descending``.
+    """
+    m = len(cuts)
     v = F.col(column)
-    raw = _bucket_of(v, cuts)
-    top = len(cuts)
-    ordered = (F.lit(top) - raw) if descending else raw
-    return F.when(F.col(column).isNull(), F.lit(top + 1)).otherwise(ordered)
+    pos = "_pos_" + name
+    if m == 0:
+        out = df.withColumn(pos, F.lit(0))
+    else:
+        arr = "_cuts_" + name
+        dtype = df.schema[column].dataType
+        out = df.withColumns({arr: F.array(*[F.lit(c) for c in cuts]).cast(T.ArrayType(dtype)), pos: F.lit(0)})
+        step = 1 << (m.bit_length() - 1)
+        while step:
+            cand = F.col(pos) + F.lit(step)
+            above = F.coalesce(v >= F.try_element_at(F.col(arr), cand), F.lit(False))
+            out = out.withColumn(pos, F.when((cand <= F.lit(m)) & above, cand).otherwise(F.col(pos)))
+            step >>= 1
+        out = out.drop(arr)
+    ordered = (F.lit(m) - F.col(pos)) if descending else F.col(pos)
+    return out.withColumn(name, F.when(v.isNull(), F.lit(m + 1)).otherwise(ordered)).drop(pos)
 
 
 def _offsets(sizes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -134,7 +148,7 @@ def number_rows(
     first = order[0]
     source = cuts_from if cuts_from is not None else df
     cuts = cut_points(source, first, buckets)
-    keyed = df.withColumn("_bucket", bucket_column(first, cuts))
+    keyed = with_bucket(df, first, cuts)
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     local = keyed.withColumn("_local", F.row_number().over(w))
     sizes = local.groupBy("_bucket").agg(F.max("_local").alias("_n"))
@@ -158,7 +172,7 @@ def rank_rows(
     and leave a gap; nulls rank last.
     """
     cuts = cut_points(df, value, buckets)
-    keyed = df.withColumn("_bucket", bucket_column(value, cuts, descending=descending))
+    keyed = with_bucket(df, value, cuts, descending=descending)
     sort = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     w = Window.partitionBy(*partition_by, "_bucket").orderBy(sort)
     local = keyed.withColumn("_local", F.rank().over(w)).withColumn(
