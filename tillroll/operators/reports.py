@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.money import div_round, round_half_up, to_money2
+from tillroll.functions.text import strip_space
 from tillroll.operators.keys import rank_rows
 from tillroll.operators.star import Star
 from tillroll.sources.lookups import small_lookup
@@ -357,6 +358,148 @@ def invoice_detail(star: Star, invoice_no: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Trends: category and country by month, customer cohorts, returns
+
+
+def _month_of_sale(star: Star) -> DataFrame:
+    """Sales rows with the calendar year and month of their date key."""
+    dates = small_lookup(star.dim_date.select("date_key", "year", "month", "month_name"))
+    return sales(star).join(dates, "date_key")
+
+
+def category_monthly_revenue(star: Star) -> DataFrame:
+    """Revenue, distinct orders and units per product category and month.
+
+    Lines are first summed per (month, category, invoice), so the distinct
+    order count is a count of invoice-level rows; an invoice that spans
+    several categories counts once in each.
+    """
+    prods = small_lookup(star.dim_product.select("product_key", "product_category"))
+    per_invoice = (
+        _month_of_sale(star)
+        .join(prods, "product_key")
+        .groupBy("year", "month", "month_name", "product_category", "invoice_no")
+        .agg(F.sum("total_amount").alias("_s"), F.sum("quantity").alias("_u"))
+    )
+    sums = per_invoice.groupBy("year", "month", "month_name", "product_category").agg(
+        F.sum("_s").alias("_sum"),
+        F.count("invoice_no").cast("bigint").alias("orders"),
+        F.sum("_u").cast("bigint").alias("units_sold"),
+    )
+    return sums.select(
+        "year",
+        "month",
+        "month_name",
+        "product_category",
+        to_money2("_sum").alias("revenue"),
+        "orders",
+        "units_sold",
+    ).orderBy("year", "month", "product_category")
+
+
+def country_monthly_revenue(star: Star) -> DataFrame:
+    """Revenue, distinct orders and distinct customers per country of sale and month."""
+    per_invoice = (
+        _month_of_sale(star)
+        .groupBy("year", "month", "month_name", "country_key", "invoice_no", "customer_key")
+        .agg(F.sum("total_amount").alias("_s"))
+    )
+    sums = per_invoice.groupBy("year", "month", "month_name", "country_key").agg(
+        F.sum("_s").alias("_sum"),
+        F.count_distinct("invoice_no").cast("bigint").alias("orders"),
+        F.count_distinct("customer_key").cast("bigint").alias("customers"),
+    )
+    countries = small_lookup(star.dim_country.select("country_key", "country_name", "region"))
+    return (
+        sums.join(countries, "country_key")
+        .select(
+            "year",
+            "month",
+            "month_name",
+            "country_name",
+            "region",
+            to_money2("_sum").alias("revenue"),
+            "orders",
+            "customers",
+        )
+        .orderBy("year", "month", F.col("revenue").desc(), F.col("country_name").asc_nulls_last())
+    )
+
+
+def customer_cohorts(star: Star) -> DataFrame:
+    """Customers grouped by the month of their first sale, and how many buy in each later month.
+
+    One row per (cohort month, months since it) with at least one buyer:
+    ``customers`` bought in that month, ``cohort_size`` is everyone of the
+    cohort and ``retention_pct`` their ratio in percent.  Each customer's
+    months come from one aggregation whose partial step keeps one small set
+    of months per customer and task, so a customer with a great many lines
+    is reduced before the shuffle; the set is bounded by the calendar.
+    """
+    months = _month_of_sale(star).select(
+        "customer_key", (F.col("year") * 12 + F.col("month") - 1).alias("_m")
+    )
+    per_customer = months.groupBy("customer_key").agg(F.collect_set("_m").alias("_ms"))
+    active = per_customer.select(
+        F.array_min("_ms").alias("_first"), F.explode("_ms").alias("_m")
+    )
+    counts = active.groupBy("_first", "_m").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    w = Window.partitionBy("_first")
+    out = counts.withColumn("cohort_size", F.max(F.when(F.col("_m") == F.col("_first"), F.col("customers"))).over(w))
+    return (
+        out.select(
+            (F.col("_first") / 12).cast("int").alias("cohort_year"),
+            (F.col("_first") % 12 + 1).cast("int").alias("cohort_month"),
+            (F.col("_m") - F.col("_first")).cast("int").alias("months_since_first"),
+            "customers",
+            "cohort_size",
+            div_round("customers", "cohort_size", scale=2, num_scale=0, den_scale=0, factor=100).alias(
+                "retention_pct"
+            ),
+        )
+        .orderBy("cohort_year", "cohort_month", "months_since_first")
+    )
+
+
+def product_return_rate(star: Star, returns: DataFrame) -> DataFrame:
+    """Returned against sold units for every product of the star.
+
+    ``returns`` are raw lines with a negative quantity (the returns table);
+    their codes are stripped and upper-cased to match the product
+    dimension.  Both sides are summed per product before they meet, so the
+    join is between two per-product aggregates.  ``return_rate`` is
+    returned units over sold units, to four places; null when none sold.
+    """
+    returned = (
+        returns.where(F.col("quantity") < 0)
+        .select(F.upper(strip_space("stock_code")).alias("stock_code"), "quantity", "return_amount")
+        .groupBy("stock_code")
+        .agg(
+            (-F.sum("quantity")).cast("bigint").alias("units_returned"),
+            F.count(F.lit(1)).cast("bigint").alias("return_lines"),
+            (-F.sum("return_amount")).alias("_ret"),
+        )
+    )
+    sold = sales(star).groupBy("product_key").agg(F.sum("quantity").cast("bigint").alias("units_sold"))
+    prods = star.dim_product.select("product_key", "stock_code", "description", "product_category")
+    per_product = prods.join(sold, "product_key", "left").join(
+        returned, prods["stock_code"].eqNullSafe(returned["stock_code"]), "left"
+    )
+    return per_product.select(
+        prods["stock_code"],
+        "description",
+        "product_category",
+        F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce("units_returned", F.lit(0)).cast("bigint").alias("units_returned"),
+        F.coalesce("return_lines", F.lit(0)).cast("bigint").alias("return_lines"),
+        to_money2(F.coalesce("_ret", F.lit(0))).alias("returned_value"),
+        div_round(
+            F.coalesce("units_returned", F.lit(0)), "units_sold", scale=4, num_scale=0, den_scale=0
+        ).alias("return_rate"),
+    ).orderBy(F.col("stock_code").asc_nulls_last())
+
+
 # ---------------------------------------------------------------------------
 # From raw lines
 

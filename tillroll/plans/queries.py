@@ -272,6 +272,22 @@ def vw_country_revenue(spark, folder):
     return reports.register_view("vw_country_revenue", published_star(spark, folder))
 
 
+def category_monthly_revenue(spark, folder):
+    return reports.category_monthly_revenue(published_star(spark, folder))
+
+
+def country_monthly_revenue(spark, folder):
+    return reports.country_monthly_revenue(published_star(spark, folder))
+
+
+def customer_cohorts(spark, folder):
+    return reports.customer_cohorts(published_star(spark, folder))
+
+
+def product_return_rate(spark, folder):
+    return reports.product_return_rate(published_star(spark, folder), cleaning.return_lines(_raw(spark, folder)))
+
+
 def monthly_revenue_from_raw(spark, folder):
     return reports.monthly_revenue_from_lines(_clean(spark, folder))
 
