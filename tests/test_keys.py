@@ -57,3 +57,24 @@ def test_rank_rows_ties_gaps_groups_and_nulls(spark):
     overall = {r["i"]: r["r"] for r in rank_rows(df, "v", "r", buckets=5).collect()}
     expected_all = _brute_rank([{"g": 0, "v": v} for _, v in rows], "g", "v")
     assert overall == expected_all
+
+
+def _brute_ntile(n, tiles):
+    q, r = divmod(n, tiles)
+    out = []
+    for t in range(tiles):
+        out += [t + 1] * (q + (1 if t < r else 0))
+    return out
+
+
+def test_ntile_matches_sql_tile_sizes(spark):
+    from tillroll.operators.reports import ntile
+
+    for n in [1, 3, 5, 6, 23, 1001]:
+        rng = random.Random(n)
+        values = [rng.randint(0, 9) for _ in range(n)]  # many ties, broken by id
+        df = spark.createDataFrame(list(enumerate(values)), "id int, v int").repartition(3)
+        got = {r["id"]: r["t"] for r in ntile(df, ["v", "id"], "t", 5, n).collect()}
+        order = sorted(range(n), key=lambda i: (values[i], i))
+        expected = dict(zip(order, _brute_ntile(n, 5)))
+        assert got == expected

@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 
 from tillroll.functions.money import div_round, round_half_up, to_money2
 from tillroll.functions.text import strip_space
-from tillroll.operators.keys import rank_rows
+from tillroll.operators.keys import number_rows, rank_rows
 from tillroll.operators.star import Star
+from tillroll.plans.workspace import checkpointed
 from tillroll.sources.lookups import small_lookup
 
 
@@ -427,6 +428,36 @@ def country_monthly_revenue(star: Star) -> DataFrame:
     )
 
 
+def weekday_revenue(star: Star) -> DataFrame:
+    """Revenue, distinct orders, units and revenue per order for each day of the week.
+
+    Days follow the calendar dimension: Monday is 0 and Saturday and Sunday
+    are the weekend.  Lines are summed per (day, invoice) first, so the order
+    count is a count of invoice-level rows.
+    """
+    dates = small_lookup(star.dim_date.select("date_key", "day_of_week", "day_name", "is_weekend"))
+    per_invoice = (
+        sales(star)
+        .join(dates, "date_key")
+        .groupBy("day_of_week", "day_name", "is_weekend", "invoice_no")
+        .agg(F.sum("total_amount").alias("_s"), F.sum("quantity").alias("_u"))
+    )
+    sums = per_invoice.groupBy("day_of_week", "day_name", "is_weekend").agg(
+        F.sum("_s").alias("_sum"),
+        F.count("invoice_no").cast("bigint").alias("orders"),
+        F.sum("_u").cast("bigint").alias("units_sold"),
+    )
+    return sums.select(
+        "day_of_week",
+        "day_name",
+        "is_weekend",
+        to_money2("_sum").alias("revenue"),
+        "orders",
+        "units_sold",
+        div_round("_sum", "orders").alias("avg_order_value"),
+    ).orderBy("day_of_week")
+
+
 def customer_cohorts(star: Star) -> DataFrame:
     """Customers grouped by the month of their first sale, and how many buy in each later month.
 
@@ -462,6 +493,78 @@ def customer_cohorts(star: Star) -> DataFrame:
     )
 
 
+RFM_TILES = 5
+
+
+def ntile(df: DataFrame, order: list[str], name: str, tiles: int, rows: int) -> DataFrame:
+    """Add ``name`` = SQL ``NTILE(tiles)`` over ``order`` (ascending), for ``rows`` rows.
+
+    Rows are numbered 1..n in order by ``number_rows`` (range buckets, no
+    single-task window); tile sizes then follow NTILE's rule: the first
+    ``n mod tiles`` tiles hold one row more than the rest.  ``order`` must
+    identify rows uniquely.
+    """
+    numbered = number_rows(df, order, "_i")
+    q, r = divmod(rows, tiles)
+    i = F.col("_i")
+    big = r * (q + 1)
+    head = F.floor((i - 1) / F.lit(q + 1)) + 1
+    tail = F.lit(r) + F.floor((i - 1 - F.lit(big)) / F.lit(max(q, 1))) + 1
+    return numbered.withColumn(name, F.when(i <= F.lit(big), head).otherwise(tail).cast("int")).drop("_i")
+
+
+def customer_rfm(star: Star) -> DataFrame:
+    """Recency, frequency and monetary value per customer, each scored 1-5 by quintile.
+
+    Recency is the days from the customer's last order date to the last
+    order date of all sales; frequency is distinct orders and monetary the
+    revenue.  Scores are ``NTILE(5)``: recency ascending by days descending
+    (the most recent buyers score 5), frequency and monetary ascending, ties
+    broken by ``customer_id``.  The per-customer rows are saved once before
+    the three numberings read them.
+    """
+    dates = small_lookup(star.dim_date.select("date_key", "full_date"))
+    per_key = (
+        sales(star)
+        .join(dates, "date_key")
+        .groupBy("customer_key")
+        .agg(
+            F.max("full_date").alias("last_order_date"),
+            F.count_distinct("invoice_no").cast("bigint").alias("frequency"),
+            F.sum("total_amount").alias("_sum"),
+        )
+    )
+    custs = star.dim_customer.select("customer_key", "customer_id", "customer_segment")
+    rows = per_key.join(custs, "customer_key").select(
+        "customer_id",
+        "customer_segment",
+        "last_order_date",
+        "frequency",
+        to_money2("_sum").alias("monetary"),
+    )
+    rows = checkpointed(rows)
+    last = rows.agg(F.max("last_order_date").alias("d"), F.count(F.lit(1)).alias("n")).first()
+    n = int(last["n"])
+    rows = rows.withColumn("recency_days", F.datediff(F.lit(last["d"]), F.col("last_order_date")))
+    scored = ntile(rows.withColumn("_neg_recency", -F.col("recency_days")), ["_neg_recency", "customer_id"], "r_score", RFM_TILES, n)
+    scored = ntile(scored, ["frequency", "customer_id"], "f_score", RFM_TILES, n)
+    scored = ntile(scored, ["monetary", "customer_id"], "m_score", RFM_TILES, n)
+    return scored.select(
+        "customer_id",
+        "customer_segment",
+        "last_order_date",
+        "recency_days",
+        "frequency",
+        "monetary",
+        "r_score",
+        "f_score",
+        "m_score",
+        F.concat(
+            F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")
+        ).alias("rfm_score"),
+    ).orderBy("customer_id")
+
+
 def product_return_rate(star: Star, returns: DataFrame) -> DataFrame:
     """Returned against sold units for every product of the star.
 

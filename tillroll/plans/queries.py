@@ -280,10 +280,18 @@ def country_monthly_revenue(spark, folder):
     return reports.country_monthly_revenue(published_star(spark, folder))
 
 
+def weekday_revenue(spark, folder):
+    return reports.weekday_revenue(published_star(spark, folder))
+
+
 def customer_cohorts(spark, folder):
     return reports.customer_cohorts(published_star(spark, folder))
 
 
+def customer_rfm(spark, folder):
+    return reports.customer_rfm(published_star(spark, folder))
+
+
 def product_return_rate(spark, folder):
     return reports.product_return_rate(published_star(spark, folder), cleaning.return_lines(_raw(spark, folder)))
 

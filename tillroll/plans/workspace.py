@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _local_fallback: dict[int, str] = {}
 
@@ -35,3 +35,17 @@ def shared_folder(spark: SparkSession) -> str:
 def job_root(spark: SparkSession, *parts: str) -> str:
     """A folder for one kind of job's runs, under the shared folder."""
     return "/".join([shared_folder(spark), "tillroll", *parts])
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared folder, with its lineage cut.
+
+    Later jobs over the result read the saved copy instead of recomputing
+    it, and a lost executor does not send them back to the inputs.
+    """
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
