@@ -19,7 +19,7 @@ the lines over every partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,19 +82,24 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     """Every line the cleaning removes, unchanged, with the rule it fails first.
 
     Lines failing rules 1-5 need no shuffle.  Later copies among the passing
-    lines are found with a window over the eight raw columns, ordered by
-    ``source_order``; the first copy is kept and so is absent here.
+    lines are those whose ``source_order`` lies above the smallest of their
+    group of equal lines.  The smallest comes from the same partial
+    aggregation as rule 6 (a group repeated a billion times is reduced
+    map-side to one row per task); a semi join on the eight columns then
+    keeps the later copies.  Only the small side of a hot group is one row,
+    so the join's skew handling can split the hot group's lines over many
+    tasks instead of sorting them in one, as a window over the group would.
     """
     tagged = tag_rules(raw.select(RAW_SCHEMA.fieldNames()))
     failed = tagged.where(~passes_rules())
     passing = tagged.where(passes_rules())
-    w = Window.partitionBy(*RAW_COLUMNS).orderBy("source_order")
-    copies = (
-        passing.withColumn("_copy", F.row_number().over(w))
-        .where(F.col("_copy") > 1)
-        .drop("_copy")
-        .withColumn(RULE, F.lit("duplicates"))
+    firsts = first_copies(passing.select(*RAW_COLUMNS, "source_order")).select(
+        *[F.col(c).alias(f"_f_{c}") for c in RAW_COLUMNS], F.col("source_order").alias("_first")
     )
+    cond = F.col("source_order") > F.col("_first")
+    for c in RAW_COLUMNS:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
+    copies = passing.join(firsts, cond, "left_semi").withColumn(RULE, F.lit("duplicates"))
     return failed.unionByName(copies)
 
 
