@@ -96,11 +96,14 @@ def fact_rows(keyed: DataFrame, load_ts=None, lines: DataFrame | None = None) ->
     )
 
 
+def complete_lines(clean: DataFrame, dims: Dimensions) -> DataFrame:
+    """Cleaned lines whose four keys all resolve, with the keys, not yet numbered."""
+    return resolve_keys(clean, dims).dropna(subset=list(KEY_COLUMNS.values()))
+
+
 def fact_sales(clean: DataFrame, dims: Dimensions, load_ts=None) -> DataFrame:
     """One row per cleaned line whose four keys all resolve."""
-    keyed = resolve_keys(clean, dims)
-    complete = keyed.dropna(subset=list(KEY_COLUMNS.values()))
-    return fact_rows(complete, load_ts, lines=clean)
+    return fact_rows(complete_lines(clean, dims), load_ts, lines=clean)
 
 
 def fact_sales_unknown_customer(lines: DataFrame, dims: Dimensions, load_ts=None) -> DataFrame:

@@ -151,7 +151,9 @@ def number_rows(
     keyed = with_bucket(df, first, cuts)
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     local = keyed.withColumn("_local", F.row_number().over(w))
-    sizes = local.groupBy("_bucket").agg(F.max("_local").alias("_n"))
+    # Rows are unique in ``order``, so a bucket's last number is its row
+    # count: a map-side-combined count over the bucket column alone.
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     out = _join_offsets(local, F.broadcast(_offsets(sizes, [])), [])
     return out.select(
         "l.*", (F.col("o._offset") + F.col("l._local")).cast("bigint").alias(name)

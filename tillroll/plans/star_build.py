@@ -194,10 +194,16 @@ def fact_checks(built_summary: DataFrame, star: Star) -> DataFrame:
 def store_fact(spark, clean: DataFrame, dims: Dimensions, root: str, run_id: str, load_ts) -> DataFrame:
     """Build and store the fact, then check the stored copy against the build.
 
-    The built row count and revenue are observed while the fact is written,
-    so the fact is built once.  Returns the check rows.
+    The keyed lines are written to a staging folder of the run first and
+    read back, so numbering them (which reads its input for bucket sizes
+    and again for the rows) never evaluates the key joins twice.  The built
+    row count and revenue are observed while the fact is written.  Returns
+    the check rows.
     """
-    built = facts.fact_sales(clean, dims, load_ts)
+    stage = f"{snapshots.run_path(root, run_id)}/_keyed_lines"
+    keyed = facts.complete_lines(clean, dims)
+    keyed.write.mode("errorifexists").parquet(stage)
+    built = facts.fact_rows(spark.read.schema(keyed.schema).parquet(stage), load_ts)
     seen = Observation("fact_built")
     built = built.observe(
         seen,
@@ -213,6 +219,7 @@ def store_fact(spark, clean: DataFrame, dims: Dimensions, root: str, run_id: str
     except Exception:
         # No metrics when the plan was optimised away over empty input.
         summary = validation.fact_summary(facts.fact_sales(clean, dims, load_ts))
+    fs.remove_stage(spark, stage)
     stored = Star(
         dims.customer, dims.product, dims.date, dims.country, read_table(spark, root, run_id, "fact_sales")
     )

@@ -58,3 +58,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job wrote itself earlier in the same run."""
+    p, fs = _path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
