@@ -15,6 +15,7 @@ from tillroll.functions.calendar import calendar_columns
 from tillroll.functions.rules import SEGMENTS, segment_of
 from tillroll.functions.text import strip_space
 from tillroll.operators.keys import number_rows
+from tillroll.plans.workspace import checkpointed
 from tillroll.schemas import DIM_COUNTRY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, conform
 from tillroll.sources.lookups import category_rules, small_lookup
 
@@ -95,7 +96,8 @@ def dim_product(clean: DataFrame, keywords: DataFrame, load_ts=None) -> DataFram
         )
     )
     categorized = firsts.withColumn("product_category", category_of(F.col("description"), keywords))
-    keyed = number_rows(categorized, ["stock_code"], "product_key")
+    # One row per product, saved once: the numbering reads it three times.
+    keyed = number_rows(checkpointed(categorized), ["stock_code"], "product_key")
     ts = load_time(load_ts)
     return conform(keyed.withColumns({"created_at": ts, "updated_at": ts}), DIM_PRODUCT)
 
@@ -147,7 +149,8 @@ def customer_profile(clean: DataFrame) -> DataFrame:
 def dim_customer(clean: DataFrame, load_ts=None) -> DataFrame:
     """One row per customer with a primary country; keys follow ``customer_id``."""
     profile = customer_profile(clean).where(F.col("country").isNotNull()).drop("total_spend")
-    keyed = number_rows(profile, ["customer_id"], "customer_key")
+    # One row per customer, saved once: the numbering reads it three times.
+    keyed = number_rows(checkpointed(profile), ["customer_id"], "customer_key")
     ts = load_time(load_ts)
     return conform(keyed.withColumns({"created_at": ts, "updated_at": ts}), DIM_CUSTOMER)
 
