@@ -172,7 +172,7 @@ def product_category_rank(star: Star) -> DataFrame:
         round_half_up("_sum", 0).alias("revenue"),
         "units_sold",
     )
-    return rank_rows(sums, "revenue", "category_rank", partition_by=["product_category"])
+    return rank_rows(checkpointed(sums), "revenue", "category_rank", partition_by=["product_category"])
 
 
 def top_products_per_category(star: Star, n: int = 3) -> DataFrame:
@@ -204,7 +204,8 @@ def vw_product_performance(star: Star) -> DataFrame:
         "orders",
         div_round("_price_sum", "_lines").alias("avg_unit_price"),
     )
-    ranked = rank_rows(sums, "_sum", "category_rank", partition_by=["product_category"])
+    # One row per product, saved once: the two rankings read it six times.
+    ranked = rank_rows(checkpointed(sums), "_sum", "category_rank", partition_by=["product_category"])
     ranked = rank_rows(ranked, "_sum", "overall_rank")
     return ranked.select(
         "stock_code",
@@ -335,7 +336,8 @@ def vw_customer_summary(star: Star) -> DataFrame:
         "last_order_date",
         F.datediff("last_order_date", "first_order_date").alias("customer_lifespan_days"),
     )
-    ranked = rank_rows(sums, "_sum", "segment_rank", partition_by=["customer_segment"])
+    # One row per (customer, country), saved once: the two rankings read it six times.
+    ranked = rank_rows(checkpointed(sums), "_sum", "segment_rank", partition_by=["customer_segment"])
     ranked = rank_rows(ranked, "_sum", "overall_rank")
     return ranked.drop("_sum")
 
