@@ -10,12 +10,23 @@ from tillroll.sources import fs
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed) unless already chosen."""
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless already chosen.
+
+    Unless the session says otherwise, each batch's commit uploads only the
+    changes of the batch (changelog checkpointing) instead of a full
+    snapshot of the state files, so commit time follows the batch, not the
+    state, which keeps growing with the distinct lines seen.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
+    if spark.conf.get(CHANGELOG, None) in (None, ""):
+        spark.conf.set(CHANGELOG, "true")
 
 
 def batch_path(root: str, table: str, batch_id: int) -> str:
