@@ -26,7 +26,9 @@ from pyspark.sql import types as T
 from tillroll.functions.money import div_round
 from tillroll.functions.rules import RULES, first_failed_rule, passes_rules
 from tillroll.functions.text import clean_description, clean_stock_code
+from tillroll.plans.workspace import checkpointed
 from tillroll.schemas import AMOUNT, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from tillroll.sources.lookups import small_lookup
 
 RULE = "rule"
 
@@ -83,23 +85,28 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
     Lines failing rules 1-5 need no shuffle.  Later copies among the passing
     lines are those whose ``source_order`` lies above the smallest of their
-    group of equal lines.  The smallest comes from the same partial
-    aggregation as rule 6 (a group repeated a billion times is reduced
-    map-side to one row per task); a semi join on the eight columns then
-    keeps the later copies.  Only the small side of a hot group is one row,
-    so the join's skew handling can split the hot group's lines over many
-    tasks instead of sorting them in one, as a window over the group would.
+    group of equal lines.  Groups come from the same partial aggregation as
+    rule 6 (a group repeated a billion times is reduced map-side to one row
+    per task), and only groups with more than one line are kept and saved.
+    Usually few, they are broadcast after a row-count check, so the lines
+    are matched where they lie; many repeated groups fall back to a shuffle
+    join, in which the one-row side of a hot group lets the skew handling
+    split its lines over many tasks.  No window ever holds a whole group.
     """
     tagged = tag_rules(raw.select(RAW_SCHEMA.fieldNames()))
     failed = tagged.where(~passes_rules())
     passing = tagged.where(passes_rules())
-    firsts = first_copies(passing.select(*RAW_COLUMNS, "source_order")).select(
-        *[F.col(c).alias(f"_f_{c}") for c in RAW_COLUMNS], F.col("source_order").alias("_first")
+    repeated = (
+        passing.groupBy(*RAW_COLUMNS)
+        .agg(F.min("source_order").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(*[F.col(c).alias(f"_f_{c}") for c in RAW_COLUMNS], "_first")
     )
+    repeated = small_lookup(checkpointed(repeated))
     cond = F.col("source_order") > F.col("_first")
     for c in RAW_COLUMNS:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
-    copies = passing.join(firsts, cond, "left_semi").withColumn(RULE, F.lit("duplicates"))
+    copies = passing.join(repeated, cond, "left_semi").withColumn(RULE, F.lit("duplicates"))
     return failed.unionByName(copies)
 
 
