@@ -495,6 +495,57 @@ def customer_cohorts(star: Star) -> DataFrame:
     )
 
 
+def repurchase_interval(star: Star) -> DataFrame:
+    """Days between a customer's consecutive order dates, summarised per segment.
+
+    ``repeat_customers`` have at least two order dates; ``intervals`` counts
+    the gaps, ``mean_days`` is their mean and ``median_days`` their exact
+    median (the mean of the two middle gaps for an even count).  A customer
+    contributes one row per order date, so the per-customer window is
+    bounded by the calendar.  The median comes from a histogram of gap
+    lengths per segment (at most one row per day of the span), never from
+    the gaps of a segment gathered in one place.
+    """
+    dates = small_lookup(star.dim_date.select("date_key", "full_date"))
+    days = sales(star).select("customer_key", "date_key").distinct().join(dates, "date_key")
+    w = Window.partitionBy("customer_key").orderBy("full_date")
+    gaps = days.select(
+        "customer_key", F.datediff("full_date", F.lag("full_date").over(w)).alias("gap")
+    ).where(F.col("gap").isNotNull())
+    custs = star.dim_customer.select("customer_key", "customer_segment")
+    seg_gaps = gaps.join(custs, "customer_key")
+    totals = seg_gaps.groupBy("customer_segment").agg(
+        F.count_distinct("customer_key").cast("bigint").alias("repeat_customers"),
+        F.count(F.lit(1)).cast("bigint").alias("intervals"),
+        F.sum("gap").alias("_days"),
+    )
+    hist = seg_gaps.groupBy("customer_segment", "gap").agg(F.count(F.lit(1)).alias("_n"))
+    cum = Window.partitionBy("customer_segment").orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_upto", F.sum("_n").over(cum)).withColumn("_from", F.col("_upto") - F.col("_n") + 1)
+    # Positions of the middle gap(s), 1-based: (n+1) div 2 and n div 2 + 1.
+    lo_pos = F.floor((F.col("intervals") + 1) / 2)
+    hi_pos = F.floor(F.col("intervals") / 2) + 1
+    middle = (
+        hist.join(totals.select("customer_segment", "intervals"), "customer_segment")
+        .groupBy("customer_segment")
+        .agg(
+            F.max(F.when((F.col("_from") <= lo_pos) & (lo_pos <= F.col("_upto")), F.col("gap"))).alias("_lo"),
+            F.max(F.when((F.col("_from") <= hi_pos) & (hi_pos <= F.col("_upto")), F.col("gap"))).alias("_hi"),
+        )
+    )
+    return (
+        totals.join(middle, "customer_segment")
+        .select(
+            "customer_segment",
+            "repeat_customers",
+            "intervals",
+            div_round("_days", "intervals", scale=2, num_scale=0, den_scale=0).alias("mean_days"),
+            ((F.col("_lo") + F.col("_hi")) / F.lit(2)).cast(T.DecimalType(12, 1)).alias("median_days"),
+        )
+        .orderBy("customer_segment")
+    )
+
+
 RFM_TILES = 5
 
 

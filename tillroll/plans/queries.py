@@ -288,6 +288,10 @@ def customer_cohorts(spark, folder):
     return reports.customer_cohorts(published_star(spark, folder))
 
 
+def repurchase_interval(spark, folder):
+    return reports.repurchase_interval(published_star(spark, folder))
+
+
 def customer_rfm(spark, folder):
     return reports.customer_rfm(published_star(spark, folder))
 
