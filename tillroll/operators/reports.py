@@ -401,6 +401,35 @@ def category_monthly_revenue(star: Star) -> DataFrame:
     ).orderBy("year", "month", "product_category")
 
 
+def region_category_mix(star: Star) -> DataFrame:
+    """Revenue per sales region and product category, with the category's share of the region.
+
+    Lines are summed per (country, product) first and then rolled up, so
+    the shares come from two small aggregates; ``share_pct`` is the exact
+    revenue share rounded half away from zero to 2 places.
+    """
+    per_pair = sales(star).groupBy("country_key", "product_key").agg(F.sum("total_amount").alias("_s"))
+    countries = small_lookup(star.dim_country.select("country_key", "region"))
+    prods = small_lookup(star.dim_product.select("product_key", "product_category"))
+    mix = (
+        per_pair.join(countries, "country_key")
+        .join(prods, "product_key")
+        .groupBy("region", "product_category")
+        .agg(F.sum("_s").alias("_sum"))
+    )
+    region = Window.partitionBy("region")
+    return (
+        mix.withColumn("_region_sum", F.sum("_sum").over(region))
+        .select(
+            "region",
+            "product_category",
+            to_money2("_sum").alias("revenue"),
+            div_round("_sum", "_region_sum", scale=2, num_scale=2, den_scale=2, factor=100).alias("share_pct"),
+        )
+        .orderBy("region", F.col("revenue").desc(), "product_category")
+    )
+
+
 def country_monthly_revenue(star: Star) -> DataFrame:
     """Revenue, distinct orders and distinct customers per country of sale and month."""
     per_invoice = (

@@ -276,6 +276,10 @@ def category_monthly_revenue(spark, folder):
     return reports.category_monthly_revenue(published_star(spark, folder))
 
 
+def region_category_mix(spark, folder):
+    return reports.region_category_mix(published_star(spark, folder))
+
+
 def country_monthly_revenue(spark, folder):
     return reports.country_monthly_revenue(published_star(spark, folder))
 
