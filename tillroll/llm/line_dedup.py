@@ -13,10 +13,12 @@ that share a half with another emit variants.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import broadcast_if_small, let, words
+from tillroll.llm.common import SPACE, broadcast_if_small, let, scratch_tables
 from tillroll.plans.workspace import checkpointed
 
 #: Shorter lines always stay: lists, headings and code repeat them by nature.
@@ -24,121 +26,127 @@ MIN_WORDS = 5
 #: Shorter lines must be equal; one other word gives them another meaning.
 MIN_EDITED_WORDS = 10
 
+REPLACED, LONGER, SHORTER = range(3)
+Save = Callable[[DataFrame], DataFrame]
 
-def _halves(line: Column) -> Column:
-    """Keys of a line's first and last half, for partners of its length and of one word less or more."""
 
-    def keys(w: Column) -> Column:
-        n = F.size(w)
+def _plain(line: Column) -> Column:
+    """``line`` with single spaces between its words."""
+    uneven = line.contains("  ") | line.rlike(r"[\x09-\x0D]|^\x20|\x20$")
+    return F.when(uneven, F.btrim(F.regexp_replace(line, SPACE, " "))).otherwise(line)
 
-        def pair(half: Column) -> list[Column]:
-            first, last = F.slice(w, F.lit(1), half), F.slice(w, n - half + 1, half)
-            return [F.xxhash64(F.lit(1), half, first), F.xxhash64(F.lit(2), half, last)]
 
-        half, less = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
-        return F.when(half == less, F.array(*pair(half))).otherwise(F.array(*pair(half), *pair(less)))
+def _half_keys(line: Column, n: Column) -> Column:
+    """Keys of a line's first and last half, for partners of its length and of one word less or more."""
+
+    def pair(half: Column) -> list[Column]:
+        first, last = F.call_function("substring_index", line, F.lit(" "), half), F.call_function("substring_index", line, F.lit(" "), -half)
+        return [F.xxhash64(F.lit(1), half, first), F.xxhash64(F.lit(2), half, last)]
 
-    return F.when(F.size(line) >= MIN_EDITED_WORDS - 1, let(line, keys)).otherwise(F.array().cast("array<bigint>"))
+    half, less = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
+    keys = F.when(half == less, F.array(*pair(half))).otherwise(F.array(*pair(half), *pair(less)))
+    return F.when(n >= MIN_EDITED_WORDS - 1, keys).otherwise(F.array().cast("array<bigint>"))
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Each line of at least ``MIN_WORDS`` words: its place, a hash of its words, and its halves' keys."""
     lines = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "value"))
-    described = let(
-        words(F.col("value")),
-        lambda w: F.struct(F.size(w).alias("n"), F.xxhash64(w).alias("hash"), _halves(w).alias("halves")),
-    )
-    return lines.select("doc", "line", described.alias("d")).where(F.col("d.n") >= MIN_WORDS).select("doc", "line", "d.*")
+    plain = lines.select("doc", "line", _plain(F.col("value")).alias("value"))
+    spaces = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(" ")))
+    counted = plain.select("*", (spaces + 1).alias("n")).where(F.col("n") >= MIN_WORDS)
+    return counted.select("doc", "line", F.xxhash64("value").alias("hash"), _half_keys(F.col("value"), F.col("n")).alias("halves"))
 
 
-def _near_copies(docs: DataFrame, first: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Hashes of lines within one edit of an earlier line."""
+def _candidates(docs: DataFrame, first: DataFrame, doc_id: str, text: str, save: Save) -> DataFrame:
+    """``hash``, first place (``at``) and ``words`` of lines that share a half with another line."""
     halves = first.select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b")
-    candidates = checkpointed(halves.join(shared, "half", "left_semi").select("hash").distinct())
-    places = checkpointed(
-        first.join(broadcast_if_small(candidates), "hash", "left_semi")
+    shared = save(halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("half"))
+    hashes = save(halves.join(broadcast_if_small(shared), "half", "left_semi").select("hash").distinct())
+    places = save(
+        first.join(broadcast_if_small(hashes), "hash", "left_semi")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("line", "hash")).alias("wanted"))  # lines of one document
     )
-    chosen = (
-        docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
-        .join(broadcast_if_small(places), F.col("_doc").eqNullSafe(F.col("doc")))
-        .select(
-            "doc",
-            F.explode(
-                let(
-                    F.split("_text", "\n"),
-                    lambda lines: F.transform(
-                        "wanted",
-                        lambda x: F.struct(x["hash"].alias("hash"), x["line"].alias("line"), words(F.get(lines, x["line"])).alias("words")),
-                    ),
-                )
-            ).alias("x"),
-        )
-        .select("x.hash", F.struct("doc", "x.line").alias("at"), "x.words")
-        .where(F.xxhash64("words") == F.col("hash"))  # rows that share an id have other lines there
+
+    def chosen(lines: Column) -> Column:
+        def line(x: Column) -> Column:
+            plain = _plain(F.get(lines, x["line"]))
+            return F.struct(x["hash"].alias("hash"), x["line"].alias("line"), plain.alias("value"))
+
+        return F.transform("wanted", line)
+
+    found = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).join(
+        broadcast_if_small(places), F.col("_doc").eqNullSafe(F.col("doc"))
+    )
+    return save(
+        found.select("doc", F.explode(let(F.split("_text", "\n"), chosen)).alias("x"))
+        .where(F.xxhash64("x.value") == F.col("x.hash"))  # other rows with the same id have other lines there
+        .select("x.hash", F.struct("doc", "x.line").alias("at"), F.split("x.value", " ").alias("words"))
         .dropDuplicates(["hash"])
     )
-    chosen = checkpointed(chosen)
 
-    # Variants without writing any out: the hash of a variant joins those of the words before and after the gap.
-    word = chosen.select("hash", "at", F.size("words").alias("n"), F.posexplode("words").alias("gap", "word"))
+
+def _variants(chosen: DataFrame) -> DataFrame:
+    """The deletion neighbourhood of each line as ``key``, ``kind``, ``hash`` and ``gap``.
+
+    No variant is written out: its hash joins those of the words before and
+    after the gap.  REPLACED keys are equal for lines that differ only at the
+    gap.  A LONGER key is that of the line that is left without the word, and
+    each line has its own as a SHORTER key.
+    """
+    word = chosen.select("hash", F.size("words").alias("n"), F.posexplode("words").alias("gap", "word"))
+    word = word.select("hash", "n", "gap", F.xxhash64("word", "gap").alias("here"), F.xxhash64("word", F.col("gap") - 1).alias("moved"))
     line = Window.partitionBy("hash").orderBy("gap")
-    whole = Window.partitionBy("hash")
-    here, moved = F.xxhash64("word", "gap"), F.xxhash64("word", F.col("gap") - 1)
-    hashed = word.select(
+    before = F.bit_xor("here").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    moved = F.bit_xor("moved").over(line.rowsBetween(Window.unboundedPreceding, 0))
+    every = Window.partitionBy("hash")
+    summed = word.select(
         "hash",
-        "at",
         "n",
         "gap",
-        F.coalesce(F.bit_xor(here).over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.coalesce(F.bit_xor(moved).over(line.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("after"),
-        F.bit_xor(here).over(whole).alias("all"),
+        F.coalesce(before, F.lit(0)).bitwiseXOR(moved).bitwiseXOR(F.bit_xor("moved").over(every)).alias("rest"),
+        F.bit_xor("here").over(every).alias("all"),
     )
-    rest = F.col("before").bitwiseXOR(F.col("after"))
-    keys = checkpointed(
-        hashed.select(
-            "hash",
-            "at",
-            F.explode(
-                F.array(
-                    # Replaced: both lines without the word at the same gap.
-                    F.struct(F.xxhash64(F.lit(0), "n", "gap", rest).alias("key"), F.lit("replaced").alias("kind"), "gap"),
-                    # Deleted: this line without a word is the other line.
-                    F.struct(F.xxhash64(F.lit(1), F.col("n") - 1, rest).alias("key"), F.lit("longer").alias("kind"), "gap"),
-                    F.when(
-                        F.col("gap") == 0,
-                        F.struct(F.xxhash64(F.lit(1), "n", "all").alias("key"), F.lit("shorter").alias("kind"), "gap"),
-                    ),
-                )
-            ).alias("k"),
-        )
-        .where(F.col("k").isNotNull())
-        .select("hash", "at", "k.*")
+
+    def variant(kind: int, *parts: Column | str) -> Column:
+        return F.struct(F.xxhash64(F.lit(kind == REPLACED), *parts).alias("key"), F.lit(kind).alias("kind"))
+
+    variants = F.array(
+        variant(REPLACED, "n", "rest", "gap"),
+        variant(LONGER, F.col("n") - 1, "rest"),
+        F.when(F.col("gap") == 0, variant(SHORTER, "n", "all")),
     )
-    # Against the earliest partner of a key it is enough to compare: if any is earlier, that one is.
-    earliest = keys.groupBy("key", "kind").agg(F.min(F.struct("at", "hash", "gap")).alias("e"), F.count(F.lit(1)).alias("n"))
-    partner = F.when(F.col("kind") == "longer", "shorter").when(F.col("kind") == "shorter", "longer").otherwise("replaced")
-    earliest = earliest.select(F.col("key").alias("_key"), partner.alias("_kind"), "e")
-    pairs = keys.join(earliest, (F.col("key") == F.col("_key")) & (F.col("kind") == F.col("_kind"))).where(
-        F.col("e.at") < F.col("at")
+    return summed.select("hash", "gap", F.explode(variants).alias("v")).where("v is not null").select("v.*", "hash", "gap")
+
+
+def _near_copies(chosen: DataFrame, save: Save) -> DataFrame:
+    """Hashes of lines within one edit of an earlier line."""
+    variants = save(_variants(chosen))
+    shared = save(
+        variants.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("key")
     )
+    places = chosen.select("hash", "at")
+    keys = save(variants.join(broadcast_if_small(shared), "key", "left_semi").join(places, "hash"))
+    # If any partner is earlier, the earliest one is, so a line is compared with that one only.
+    earliest = keys.groupBy("key", "kind").agg(F.min(F.struct("at", "hash", "gap")).alias("e"))
+    partner = F.when(F.col("kind") == LONGER, SHORTER).when(F.col("kind") == SHORTER, LONGER).otherwise(REPLACED)
+    earliest = earliest.select(F.col("key").alias("_key"), partner.alias("_kind"), "e")
+    pairs = keys.join(earliest, (F.col("key") == F.col("_key")) & (F.col("kind") == F.col("_kind"))).where("e.at < at")
     mine = chosen.select(F.col("hash").alias("_mine"), F.col("words").alias("mine"))
     other = chosen.select(F.col("hash").alias("_other"), F.col("words").alias("other"))
 
     def without(line: str, gap: Column) -> Column:
         return F.concat(F.slice(line, F.lit(1), gap), F.slice(line, gap + 2, F.size(line)))
 
-    verified = (
-        F.when(F.col("kind") == "replaced", without("mine", F.col("gap")) == without("other", F.col("gap")))
-        .when(F.col("kind") == "longer", without("mine", F.col("gap")) == F.col("other"))
+    one_edit = (
+        F.when(F.col("kind") == REPLACED, without("mine", F.col("gap")) == without("other", F.col("gap")))
+        .when(F.col("kind") == LONGER, without("mine", F.col("gap")) == F.col("other"))
         .otherwise(F.col("mine") == without("other", F.col("e.gap")))
     )
-    return (
+    return save(
         pairs.join(mine, F.col("hash") == F.col("_mine"))
         .join(other, F.col("e.hash") == F.col("_other"))
-        .where((F.greatest(F.size("mine"), F.size("other")) >= MIN_EDITED_WORDS) & verified)
+        .where((F.greatest(F.size("mine"), F.size("other")) >= MIN_EDITED_WORDS) & one_edit)
         .select("hash")
         .distinct()
     )
@@ -150,20 +158,21 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Earlier means a smaller id, nulls first, or a smaller line number in the
     same document.  Rows that share an id count as one document.
     """
-    lines = checkpointed(_lines(docs, doc_id, text))
-    first = checkpointed(
-        lines.groupBy("hash").agg(
-            F.min(F.struct("doc", "line")).alias("at"), F.count(F.lit(1)).alias("n"), F.first("halves").alias("halves")
+    with scratch_tables(docs.sparkSession) as save:
+        lines = save(_lines(docs, doc_id, text))
+        first = save(
+            lines.groupBy("hash").agg(
+                F.min(F.struct("doc", "line")).alias("at"), F.count(F.lit(1)).alias("n"), F.first("halves").alias("halves")
+            )
         )
-    )
-    near = _near_copies(docs, first.select("hash", "at.*", "halves"), doc_id, text).withColumn("near", F.lit(True))
-    judged = checkpointed(
-        first.join(near, "hash", "left").where("n > 1 or near").select(F.col("hash").alias("_hash"), "at", "near")
-    )
-    gone = lines.join(broadcast_if_small(judged), F.col("hash") == F.col("_hash")).where(
-        F.col("near").isNotNull() | (F.struct("doc", "line") != F.col("at"))
-    )
-    return gone.groupBy("doc").agg(F.collect_set("line").alias("removed"))  # lines of one document
+        chosen = _candidates(docs, first.select("hash", "at.*", "halves"), doc_id, text, save)
+        near = _near_copies(chosen, save).select("hash", F.lit(True).alias("near"))
+        judged = first.join(near, "hash", "left").where("n > 1 or near")
+        judged = save(judged.select(F.col("hash").alias("_hash"), "at", "near"))
+        gone = lines.join(broadcast_if_small(judged), F.col("hash") == F.col("_hash")).where(
+            F.col("near").isNotNull() | ~F.struct("doc", "line").eqNullSafe(F.col("at"))
+        )
+        return checkpointed(gone.groupBy("doc").agg(F.collect_set("line").alias("removed")))  # lines of one document
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -172,7 +181,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Documents of which nothing but white space is left are dropped if they
     lost a line.  Null and empty texts stay as they are.
     """
-    removed = checkpointed(repeated_lines(docs, doc_id, text))
+    removed = repeated_lines(docs, doc_id, text)
     joined = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
         broadcast_if_small(removed), F.col("_id").eqNullSafe(F.col("doc")), "left"
     )
