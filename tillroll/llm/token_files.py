@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,19 +27,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import byte_letters
+
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
-#: Encoded pieces that a task remembers (about 250 MB), and the longest that it remembers.
-REMEMBERED = 1_000_000
+#: Encoded pieces that a task remembers (some 150 MB), and the longest that it remembers.
+REMEMBERED = 700_000
 LONGEST_REMEMBERED = 64
 
 #: White space with the text that follows it.  Byte-level splitting never
 #: joins characters across the start of such a piece.
 _PIECE = re.compile(r"\s*\S+|\s+")
-#: Anything but single spaces and newlines between words.
-_IRREGULAR = re.compile(r"\s\s|[^\S \n]|^\s|\s\Z")
+#: White space other than spaces and newlines.
+_OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Characters that only one of the two libraries takes for white space.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
+#: A word of Latin letters and the signs after it, which are always encoded apart.
+_WORD_AND_SIGNS = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+)([!-&(-/:-@[-`{-~]*)")
 
 INDEX_SCHEMA = "part int, file string, documents long, tokens long"
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
@@ -47,13 +52,22 @@ DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_token
 class _Pieces(dict):
     """The ids, as bytes, of pieces that follow ``before``; encoded when first asked for."""
 
-    def __init__(self, tokenizer, dtype: np.dtype, before: str = ""):
+    def __init__(self, tokenizer, code: str, before: str = ""):
         super().__init__()
-        self.tokenizer, self.dtype, self.before = tokenizer, dtype, before
+        self.tokenizer, self.code, self.before = tokenizer, code, before
+        self.letters = dict(enumerate(byte_letters()))
+        self.signs = self if not before else _Pieces(tokenizer, code)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids
-        value = np.array(ids, self.dtype).tobytes()
+        known = _WORD_AND_SIGNS.fullmatch(piece)
+        if known and known[2]:
+            value = self[known[1]] + self.signs[known[2]]
+        elif known:  # one word, so there is nothing to split
+            word = (self.before + piece).encode().decode("latin-1").translate(self.letters)
+            value = array(self.code, [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+        else:
+            ids = self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids
+            value = array(self.code, ids).tobytes()
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -71,12 +85,13 @@ class PieceEncoder:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.plain, self.spaced = _Pieces(tokenizer, dtype), _Pieces(tokenizer, dtype, " ")
+        self.plain, self.spaced = _Pieces(tokenizer, dtype.char), _Pieces(tokenizer, dtype.char, " ")
 
     def encode(self, text: str) -> bytes:
         if _ODD_SPACE.search(text):
             return self.plain.__missing__(text)
-        if _IRREGULAR.search(text):
+        uneven = "  " in text or "\n\n" in text or " \n" in text or "\n " in text
+        if uneven or text[:1].isspace() or text[-1:].isspace() or _OTHER_SPACE.search(text):
             return b"".join(map(self.plain.__getitem__, _PIECE.findall(text)))
         out = []
         for line in text.split("\n"):
