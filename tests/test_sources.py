@@ -71,3 +71,35 @@ def test_csv_round_trip_keeps_padding(spark):
     assert a == sorted(tuple(r) for r in clean.collect())
     assert a == sorted(tuple(r) for r in second.collect())
     assert len(snapshots.complete_runs(spark, root)) == 2
+
+
+def test_changed_rows_change_the_fingerprint_at_equal_size_and_time(spark, tmp_path):
+    import os
+
+    from tillroll.plans.star_build import input_fingerprint
+
+    marks = []
+    for value in (1, 2):
+        folder = str(tmp_path / "t")
+        spark.createDataFrame([(value,)], "a int").coalesce(1).write.mode("overwrite").parquet(folder)
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (0, 0))
+        marks.append(input_fingerprint(spark, [folder]))
+    assert marks[0] != marks[1]
+
+
+def test_many_small_csv_files_and_many_keywords(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.dimensions import category_of
+    from tillroll.schemas import CSV_HEADER
+    from tillroll.sources.raw_csv import read_raw_csv
+
+    for i in range(3000):
+        line = f"{i},A,box,1,2024-01-01 10:00:00,1.5,7.0,France"
+        (tmp_path / f"{i:05d}.csv").write_text(",".join(CSV_HEADER) + f"\n{line}\n")
+    found = read_raw_csv(spark, str(tmp_path)).select("source_order", "invoice_no").collect()
+    assert sorted((r[0], int(r[1])) for r in found) == [(i + 1, i) for i in range(3000)]
+    keywords = spark.createDataFrame([(f"K{i:04d}", f"c{i}", i) for i in range(3000)], "keyword string, category string, priority int")
+    texts = spark.createDataFrame([("A K2999 K0100",), ("none",), (None,)], "d string")
+    assert [r[0] for r in texts.select(category_of(F.col("d"), keywords)).collect()] == ["c100", "General Giftware", "Uncategorized"]

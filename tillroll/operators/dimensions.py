@@ -67,11 +67,11 @@ def category_of(description: Column, keywords: DataFrame) -> Column:
     Keywords are compared exactly as substrings, so ``DESIGN`` contains
     ``SIGN``.  No match gives ``General Giftware``; null ``Uncategorized``.
     """
-    expr = None
-    for keyword, category in category_rules(keywords):
-        hit = F.instr(description, F.lit(keyword)) > 0
-        expr = F.when(hit, F.lit(category)) if expr is None else expr.when(hit, F.lit(category))
-    matched = F.lit(NO_KEYWORD) if expr is None else expr.otherwise(F.lit(NO_KEYWORD))
+    rules = category_rules(keywords)
+    words, categories = (F.array(*[F.lit(r[i]) for r in rules]).cast("array<string>") for i in (0, 1))
+    # Two flat arrays, not one nested condition for each keyword, so any number of keywords plans.
+    first = F.array_position(F.transform(words, lambda w: F.instr(description, w) > 0), True)
+    matched = F.when(first > 0, F.get(categories, (first - 1).cast("int"))).otherwise(F.lit(NO_KEYWORD))
     return F.when(description.isNull(), F.lit(NO_DESCRIPTION)).otherwise(matched)
 
 

@@ -27,17 +27,16 @@ from pyspark.sql import types as T
 
 ROWS_PER_BUCKET = 2_000_000
 MIN_ROWS_PER_BUCKET = 5_000
-_MAX_BUCKETS = 65_536
 _MAX_SAMPLE = 1_000_000
 
 
 def _bucket_count(df: DataFrame, n: int, buckets: int | None) -> int:
     if buckets:
-        return max(1, min(int(buckets), _MAX_BUCKETS))
+        return max(1, int(buckets))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     by_size = math.ceil(n / ROWS_PER_BUCKET)
     by_parallelism = min(parts, math.ceil(n / MIN_ROWS_PER_BUCKET))
-    return max(1, min(max(by_size, by_parallelism), _MAX_BUCKETS))
+    return max(1, by_size, by_parallelism)
 
 
 _PROBES = 1_024
@@ -77,9 +76,7 @@ def cut_points(values: DataFrame, column: str, buckets: int | None = None) -> li
         return []
     per_bucket = max(8, min(64, _MAX_SAMPLE // nb))
     fraction = min(1.0, nb * per_bucket / n)
-    sample = sorted(
-        r[0] for r in col.sample(fraction=fraction, seed=17).limit(nb * per_bucket * 2).collect()
-    )
+    sample = sorted(r[0] for r in col.sample(fraction=fraction, seed=17).collect())
     if not sample:
         return []
     step = len(sample) / nb

@@ -65,7 +65,7 @@ def profile_numeric(raw: DataFrame, exact: bool = True, accuracy: int = 10_000)
             q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
         aggs += [
             F.count(x).alias(f"{c}__count"),
-            F.avg(x).cast("double").alias(f"{c}__mean"),
+            (F.sum(x).cast("double") / F.nullif(F.count(x), F.lit(0))).alias(f"{c}__mean"),
             F.stddev_samp(xd).alias(f"{c}__std"),
             F.min(x).cast("double").alias(f"{c}__min"),
             q.alias(f"{c}__q"),

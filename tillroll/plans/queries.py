@@ -3,7 +3,7 @@
 ``folder`` holds ``invoice_lines``, ``country_regions``, ``category_keywords``
 and ``extract_lines`` as Parquet.  Reports read the published star built
 from that folder's inputs: the star is built once per version of the inputs
-(named by their sizes and modification times) and stored in the shared
+(named by a digest of their rows) and stored in the shared
 folder, as a warehouse would keep it, and every report reads those tables.
 """
 
@@ -35,8 +35,8 @@ def star_root(spark: SparkSession, folder: str) -> str:
     return job_root(spark, "star", star_build.input_fingerprint(spark, paths))
 
 
-def published_star(spark: SparkSession, folder: str) -> Star:
-    """The newest published star of these inputs, building and publishing one if none exists."""
+def _published_run(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Folder and id of the newest published star of these inputs, which is built if there is none."""
     root = star_root(spark, folder)
     if not snapshots.complete_runs(spark, root):
         star_build.build_star_run(
@@ -46,7 +46,18 @@ def published_star(spark: SparkSession, folder: str) -> Star:
             tables.category_keywords(spark, folder),
             root,
         )
-    return star_build.latest_star(spark, root)
+    return root, snapshots.latest_complete_run(spark, root)
+
+
+def published_star(spark: SparkSession, folder: str) -> Star:
+    """The newest published star of these inputs."""
+    return star_build.read_star(spark, *_published_run(spark, folder))
+
+
+def _star_and_lines(spark: SparkSession, folder: str) -> tuple[Star, DataFrame]:
+    """A published star and the cleaned lines of the same run."""
+    run = _published_run(spark, folder)
+    return star_build.read_star(spark, *run), snapshots.read_snapshot(spark, *run, "cleaned")
 
 
 def _built_dims(spark: SparkSession, folder: str) -> tuple[DataFrame, Dimensions]:
@@ -65,16 +76,27 @@ def cleaning_report(spark, folder):
     return cleaning.cleaning_report(_raw(spark, folder))
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as the table ``name`` of a new run, published, and read back."""
+    root, run_id = job_root(spark, "tables", name), snapshots.new_run_id()
+    path = snapshots.write_snapshot(df, root, run_id, name)
+    snapshots.mark_complete(spark, root, run_id)
+    return spark.read.parquet(path)
+
+
 def rejected_lines(spark, folder):
-    return cleaning.rejected_lines(_raw(spark, folder))
+    """Store the lines that a cleaning rule rejects, with the rule."""
+    return _stored(spark, cleaning.rejected_lines(_raw(spark, folder)), "rejected_lines")
 
 
 def cancelled_lines(spark, folder):
-    return cleaning.cancelled_lines(_raw(spark, folder))
+    """Store the lines of cancelled invoices."""
+    return _stored(spark, cleaning.cancelled_lines(_raw(spark, folder)), "cancelled_lines")
 
 
 def return_lines(spark, folder):
-    return cleaning.return_lines(_raw(spark, folder))
+    """Store the lines with a negative quantity."""
+    return _stored(spark, cleaning.return_lines(_raw(spark, folder)), "return_lines")
 
 
 def snapshot_root(spark: SparkSession, folder: str) -> str:
@@ -151,8 +173,7 @@ def fact_sales(spark, folder):
 
 
 def unresolved_key_counts(spark, folder):
-    star = published_star(spark, folder)
-    clean = snapshots.read_latest_snapshot(spark, star_root(spark, folder))
+    star, clean = _star_and_lines(spark, folder)
     return facts.unresolved_key_counts(facts.resolve_keys(clean, star.dimensions()))
 
 
@@ -175,8 +196,7 @@ def fact_totals(spark, folder):
 
 
 def _built_and_stored(spark, folder):
-    star = published_star(spark, folder)
-    clean = snapshots.read_latest_snapshot(spark, star_root(spark, folder))
+    star, clean = _star_and_lines(spark, folder)
     built = facts.fact_sales(clean, star.dimensions())
     return built, star.fact_sales
 
@@ -396,7 +416,9 @@ def build_star_run(spark, folder):
 def ingest_extract_files(spark, folder):
     from tillroll.sources import extracts
 
-    return extracts.ingest_extract_lines(tables.extract_lines(spark, folder))
+    lines = tables.extract_lines(spark, folder)
+    _stored(spark, extracts.extract_bad_lines(lines), "extract_quarantine")
+    return _stored(spark, extracts.ingest_extract_lines(lines), "extract_lines")
 
 
 def extract_bad_lines(spark, folder):
@@ -434,7 +456,8 @@ def load_fact_sales(spark, folder):
     dims_root = warehouse_root(spark, folder, "dimensions")
     if not snapshots.complete_runs(spark, dims_root):
         load_dimensions(spark, folder).collect()
-    checks, _ = jobs.load_fact_sales(spark, snap, dims_root, warehouse_root(spark, folder, "facts"))
+    checks, unresolved = jobs.load_fact_sales(spark, snap, dims_root, warehouse_root(spark, folder, "facts"))
+    _stored(spark, unresolved, "unresolved_keys")
     return checks
 
 

@@ -276,12 +276,21 @@ def latest_star(spark: SparkSession, root: str) -> Star:
     return read_star(spark, root, snapshots.latest_complete_run(spark, root))
 
 
+#: Raise this whenever a rule of the library changes what a star holds.
+RULES_VERSION = 2
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the sizes and modification times of the input files."""
+    """A short digest of the rows in the input tables and of the library's rules.
+
+    Sizes and times of files don't show every change, so the rows are hashed.
+    That is one scan; jobs that know their run read it by its id instead.
+    """
     import hashlib
 
-    h = hashlib.sha256()
+    h = hashlib.sha256(str(RULES_VERSION).encode())
     for p in paths:
-        size, mtime = fs.file_stamp(spark, p)
-        h.update(f"{p}|{size}|{mtime};".encode())
+        rows = spark.read.parquet(p).select(F.xxhash64("*").alias("h"))
+        summed = rows.agg(F.count("h"), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+        h.update(f"{p}|{tuple(summed)};".encode())
     return h.hexdigest()[:16]

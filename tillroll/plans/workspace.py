@@ -24,6 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     if current:
         # Spark appends a per-application folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     key = id(sc)
     if key not in _local_fallback:
         folder = tempfile.mkdtemp(prefix="tillroll-")

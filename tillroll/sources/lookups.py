@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_LOOKUP_ROWS = 100_000
-MAX_KEYWORDS = 2_000
 
 
 def small_lookup(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
@@ -33,9 +32,6 @@ def category_rules(keywords: DataFrame) -> list[tuple[str, str]]:
         keywords.select("keyword", "category", "priority")
         .where(F.col("keyword").isNotNull())
         .orderBy("priority", "category", "keyword")
-        .limit(MAX_KEYWORDS + 1)
         .collect()
     )
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(f"category keyword table has more than {MAX_KEYWORDS} rows")
     return [(r["keyword"], r["category"]) for r in rows]

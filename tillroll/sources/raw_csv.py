@@ -9,6 +9,8 @@ are then numbered 1..n in that order without a single-partition sort.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,10 +60,11 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("Country").alias("country"),
     )
     # One numeric position per split: files in path order, then split offsets.
-    paths = sorted(r[0] for r in typed.select("_path").distinct().collect())
-    file_index = F.lit(0)
-    for i, p in enumerate(paths):
-        file_index = F.when(F.col("_path") == p, F.lit(i)).otherwise(file_index)
-    located = typed.withColumn("_pos", file_index.cast("bigint") * F.lit(1 << 42) + F.col("_start"))
+    # The two sources of paths write a different number of slashes after the scheme.
+    listed = [(i, re.sub("^([^:/]+):/+", r"\1:/", path)) for i, path in enumerate(sorted(text.inputFiles()))]
+    files = spark.createDataFrame(listed, "_file bigint, _path string")
+    located = typed.withColumn("_path", F.regexp_replace("_path", "^([^:/]+):/+", "$1:/")).join(files, "_path", "left").withColumn(
+        "_pos", F.coalesce("_file", F.lit(-1)) * F.lit(1 << 42) + F.col("_start")
+    )
     numbered = number_rows(located, ["_pos", "_row"], "source_order")
     return conform(numbered, RAW_SCHEMA)
