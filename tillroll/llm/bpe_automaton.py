@@ -25,19 +25,20 @@ import json
 import re
 import sys
 from array import array
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Encoded pieces that a task remembers (about 250 MB), and the longest that it remembers.
-REMEMBERED = 1_000_000
+from tillroll.llm.common import byte_letters, map_texts
+
+#: Encoded pieces that a task remembers (some 60 MB), and the longest that it remembers.
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 #: Worked-out arcs that are remembered.
-_ARCS = 2_000_000
+_ARCS = 500_000
 
 #: Characters that Python takes for white space and the tokenizer doesn't.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
@@ -52,13 +53,6 @@ _LATIN_CLASSES = (
 )
 
 
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    other = iter(range(0x100, 0x200))
-    return [chr(b) if b in printable else chr(next(other)) for b in range(256)]
-
-
 class MergeAutomaton:
     """The automaton of a list of merges over a vocabulary."""
 
@@ -73,7 +67,8 @@ class MergeAutomaton:
         self.removed: dict[tuple[int, int], int] = {}
         for time, (a, b) in enumerate(merges):
             self._apply_gadget(time, vocabulary[a], vocabulary[b], vocabulary[a + b])
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.size = size
+        self.arcs: dict[int, bool] = {}
         #: Labels as nested tables by letter; "" and "end" hold the token within and at the end of a word.
         self.starts: dict = {}
         for label, token in vocabulary.items():
@@ -91,7 +86,7 @@ class MergeAutomaton:
 
     def has_arc(self, state: int, label: int) -> bool:
         """Whether ``label`` may follow the token ``state``."""
-        key = (state, label)
+        key = state * self.size + label
         known = self.arcs.get(key)
         if known is None:
             if len(self.arcs) >= _ARCS:
@@ -118,7 +113,7 @@ class MergeAutomaton:
         n = len(letters)
         last: list[int] = [-1] * (n + 1)  # the last token of each prefix
         back: list[int] = [0] * (n + 1)
-        arcs, has_arc, longest = self.arcs, self.has_arc, self.longest
+        arcs, size, has_arc, longest = self.arcs, self.size, self.has_arc, self.longest
         for start in range(n):
             state = last[start]
             if state < 0 and start:
@@ -131,7 +126,7 @@ class MergeAutomaton:
                 end += 1
                 token = node.get("" if end < n else "end", -1)
                 if token >= 0 and last[end] < 0:
-                    known = not start or arcs.get((state, token))
+                    known = not start or arcs.get(state * size + token)
                     if known or known is None and has_arc(state, token):
                         last[end], back[end] = token, start
         out, at = [], n
@@ -214,11 +209,6 @@ class AutomatonTokenizer:
         return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@cache
-def _tokenizer(tokenizer_file: str) -> AutomatonTokenizer:
-    return AutomatonTokenizer(tokenizer_file)
-
-
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (little-endian unsigned 32-bit integers) and ``decoded``.
 
@@ -226,14 +216,14 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text")
     columns replace old ones of the same name.
     """
 
-    @F.arrow_udf("token_ids binary, decoded string")
-    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _tokenizer(tokenizer_file)
-        for batch in texts:
-            ids = [tokenizer.encode(t.as_py() or "") for t in batch]
-            yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())], ["token_ids", "decoded"]
-            )
-
-    coded = docs.withColumn("_coded", both(F.col(text)))
-    return coded.withColumns({"token_ids": F.col("_coded.token_ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
+    return map_texts(docs, text, "token_ids binary, decoded string", partial(_coder, tokenizer_file))
+
+
+def _coder(tokenizer_file: str) -> Callable[[pa.Array], list[pa.Array]]:
+    tokenizer = AutomatonTokenizer(tokenizer_file)  # for one task, so that an idle worker holds no tables
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = [tokenizer.encode(t.as_py() or "") for t in texts]
+        return [pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())]
+
+    return both

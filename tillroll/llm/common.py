@@ -76,6 +76,8 @@ def map_texts(df: DataFrame, text: str, fields: str, make: Callable[[], Callable
                 part = batch.slice(at, SLICE_ROWS)
                 columns = [*part.columns[:-1], *compute(part.columns[-1])]
                 yield pa.record_batch(columns, [*part.schema.names[:-1], *new.names])
+        del compute
+        pa.default_memory_pool().release_unused()
 
     schema = T.StructType([*kept.schema.fields[:-1], *new.fields])
     return kept.mapInArrow(run, schema)
