@@ -3,7 +3,9 @@
 import random
 from decimal import Decimal
 
-from tillroll.operators.keys import number_rows, rank_rows
+import numpy as np
+
+from tillroll.operators.keys import number_rows, quantiles, rank_rows, with_order_bucket
 
 
 def _brute_rank(rows, group, value):
@@ -78,3 +80,23 @@ def test_ntile_matches_sql_tile_sizes(spark):
         order = sorted(range(n), key=lambda i: (values[i], i))
         expected = dict(zip(order, _brute_ntile(n, 5)))
         assert got == expected
+
+
+def test_rows_that_share_the_first_column_spread_over_buckets(spark):
+    rng = random.Random(8)
+    rows = [(None if rng.random() < 0.02 else 1 if rng.random() < 0.7 else rng.randint(2, 9), i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "v int, id int")
+    sizes = [r["count"] for r in with_order_bucket(df, ["v", "id"], buckets=10).groupBy("_bucket").count().collect()]
+    assert len(sizes) >= 9 and max(sizes) < 2.5 * len(rows) / 10
+    got = {r["id"]: r["n"] for r in number_rows(df, ["v", "id"], "n", buckets=10).collect()}
+    order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    assert got == {i: n for n, (_, i) in enumerate(order, 1)}
+
+
+def test_quantiles_match_interpolated_order_statistics(spark):
+    rng = random.Random(9)
+    for n in [1, 2, 4, 30001]:
+        values = [rng.choice([7, rng.randint(-50, 10**6)]) for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in [*values, None]], "v bigint")
+        assert np.allclose(quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0]), np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), rtol=1e-12)
+    assert quantiles(df.where("v is null"), "v", [0.5]) == [None]

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators.dimensions import load_time, star_lines
 from tillroll.operators.keys import number_rows
+from tillroll.plans.workspace import checkpointed
 from tillroll.schemas import FACT_SALES, conform
 from tillroll.sources.lookups import small_lookup
 
@@ -46,18 +47,23 @@ def resolve_keys(clean: DataFrame, dims: Dimensions) -> DataFrame:
     the calendar day of ``invoice_date`` and countries by stripped name.
     Codes and countries match null to null.
     """
-    lines = star_lines(clean).withColumn("_day", F.to_date("invoice_date"))
+    lines = star_lines(clean)
     cust = dims.customer.select(F.col("customer_id").alias("_cid"), "customer_key")
+    return _other_keys(lines.join(cust, lines["customer_id"] == cust["_cid"], "left").drop("_cid"), dims)
+
+
+def _other_keys(lines: DataFrame, dims: Dimensions) -> DataFrame:
+    """``lines`` with the keys of product, date and country."""
+    lines = lines.withColumn("_day", F.to_date("invoice_date"))
     prod = dims.product.select(F.col("stock_code").alias("_code"), "product_key")
     date = small_lookup(dims.date.select(F.col("full_date").alias("_day2"), "date_key"))
     ctry = small_lookup(dims.country.select(F.col("country_name").alias("_cname"), "country_key"))
     out = (
-        lines.join(cust, lines["customer_id"] == cust["_cid"], "left")
-        .join(prod, lines["stock_code"].eqNullSafe(prod["_code"]), "left")
+        lines.join(prod, lines["stock_code"].eqNullSafe(prod["_code"]), "left")
         .join(date, lines["_day"] == date["_day2"], "left")
         .join(ctry, lines["country"].eqNullSafe(ctry["_cname"]), "left")
     )
-    return out.drop("_cid", "_code", "_day", "_day2", "_cname")
+    return out.drop("_code", "_day", "_day2", "_cname")
 
 
 def unresolved_key_counts(keyed: DataFrame) -> DataFrame:
@@ -74,6 +80,16 @@ def unresolved_key_counts(keyed: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+def round_money(lines: DataFrame) -> DataFrame:
+    """``lines`` with money as the fact stores it: 2 places, half away from zero."""
+    return lines.withColumns(
+        {
+            "unit_price": F.round("unit_price", 2).cast(T.DecimalType(10, 2)),
+            "total_amount": F.round("total_amount", 2).cast(T.DecimalType(12, 2)),
+        }
+    )
+
+
 def fact_rows(keyed: DataFrame, load_ts=None, lines: DataFrame | None = None) -> DataFrame:
     """Fact rows from keyed lines; ``sales_id`` numbers them in ``source_order``.
 
@@ -84,14 +100,7 @@ def fact_rows(keyed: DataFrame, load_ts=None, lines: DataFrame | None = None) ->
     """
     numbered = number_rows(keyed, ["source_order"], "sales_id", cuts_from=lines)
     return conform(
-        numbered.withColumns(
-            {
-                "unit_price": F.round("unit_price", 2).cast(T.DecimalType(10, 2)),
-                "total_amount": F.round("total_amount", 2).cast(T.DecimalType(12, 2)),
-                "is_return": F.lit(False),
-                "created_at": load_time(load_ts),
-            }
-        ),
+        round_money(numbered).withColumns({"is_return": F.lit(False), "created_at": load_time(load_ts)}),
         FACT_SALES,
     )
 
@@ -110,10 +119,14 @@ def fact_sales_unknown_customer(lines: DataFrame, dims: Dimensions, load_ts=None
     """Fact rows keeping guests and unmatched customers under ``customer_key`` 0.
 
     ``lines`` are cleaned without the null-customer rule.  Lines missing a
-    product, date or country key are still dropped.
+    product, date or country key are still dropped.  Guest lines, a large
+    share under one null key, stay out of the customer join.
     """
-    keyed = resolve_keys(lines, dims).withColumn(
-        "customer_key", F.coalesce(F.col("customer_key"), F.lit(0).cast("bigint"))
+    unknown = F.lit(0).cast("bigint")
+    named = resolve_keys(lines.where(F.col("customer_id").isNotNull()), dims)
+    guests = _other_keys(star_lines(lines.where(F.col("customer_id").isNull())), dims)
+    keyed = named.withColumn("customer_key", F.coalesce("customer_key", unknown)).unionByName(
+        guests.withColumn("customer_key", unknown)
     )
-    complete = keyed.dropna(subset=["product_key", "date_key", "country_key"])
-    return fact_rows(complete, load_ts, lines=lines)
+    # Saved once: the numbering reads it three times.
+    return fact_rows(checkpointed(keyed.dropna(subset=["product_key", "date_key", "country_key"])), load_ts)

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.plans.workspace import checkpointed
+
 ROWS_PER_BUCKET = 2_000_000
 MIN_ROWS_PER_BUCKET = 5_000
 _MAX_SAMPLE = 1_000_000
@@ -83,6 +85,13 @@ def cut_points(values: DataFrame, column: str, buckets: int | None = None) -> li
     return sorted({sample[int(i * step)] for i in range(1, nb) if int(i * step) < len(sample)})
 
 
+def _literal(value, dtype: T.DataType) -> Column:
+    """``value`` as a constant of type ``dtype``; a Row becomes a struct."""
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(value, dtype)])
+    return F.lit(value).cast(dtype)
+
+
 def with_bucket(df: DataFrame, column: str, cuts: list, name: str = "_bucket", descending: bool = False) -> DataFrame:
     """Add ``name``: the bucket of ``column`` among sorted ``cuts``; nulls get a last bucket.
 
@@ -100,7 +109,7 @@ def with_bucket(df: DataFrame, column: str, cuts: list, name: str = "_bucket", d
     else:
         arr = "_cuts_" + name
         dtype = df.schema[column].dataType
-        out = df.withColumns({arr: F.array(*[F.lit(c) for c in cuts]).cast(T.ArrayType(dtype)), pos: F.lit(0)})
+        out = df.withColumns({arr: F.array(*[_literal(c, dtype) for c in cuts]), pos: F.lit(0)})
         step = 1 << (m.bit_length() - 1)
         while step:
             cand = F.col(pos) + F.lit(step)
@@ -129,6 +138,23 @@ def _join_offsets(local: DataFrame, offsets: DataFrame, partition_by: Sequence[s
     return local.alias("l").join(offsets.alias("o"), cond, "left")
 
 
+def with_order_bucket(
+    df: DataFrame, order: Sequence[str], buckets: int | None = None, cuts_from: DataFrame | None = None
+) -> DataFrame:
+    """Add ``_bucket``: ranges of about equal size that follow ``order`` (ascending, nulls last).
+
+    Several columns are cut as one value, so rows that share the first
+    column still spread over buckets.
+    """
+    if len(order) == 1:
+        return with_bucket(df, order[0], cut_points(df if cuts_from is None else cuts_from, order[0], buckets))
+    whole = F.struct(
+        *[x for i, c in enumerate(order) for x in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))]
+    )
+    source = (df if cuts_from is None else cuts_from).select(whole.alias("_order"))
+    return with_bucket(df.withColumn("_order", whole), "_order", cut_points(source, "_order", buckets)).drop("_order")
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[str],
@@ -138,14 +164,11 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name`` = 1..n following ``order`` (ascending, nulls last).
 
-    ``order`` must identify rows uniquely.  Buckets are cut on the first
-    order column; ``cuts_from`` may supply a cheaper frame holding the same
-    values (for instance the stored lines a fact is built from).
+    ``order`` must identify rows uniquely.  ``cuts_from`` may supply a
+    cheaper frame holding the same values (for instance the stored lines a
+    fact is built from).
     """
-    first = order[0]
-    source = cuts_from if cuts_from is not None else df
-    cuts = cut_points(source, first, buckets)
-    keyed = with_bucket(df, first, cuts)
+    keyed = with_order_bucket(df, order, buckets, cuts_from)
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     local = keyed.withColumn("_local", F.row_number().over(w))
     # Rows are unique in ``order``, so a bucket's last number is its row
@@ -180,3 +203,38 @@ def rank_rows(
     return out.select(
         "l.*", (F.col("o._offset") + F.col("l._local")).cast("bigint").alias(name)
     ).drop("_bucket", "_local")
+
+
+def quantiles(df: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of a numeric column, interpolated at position share * (count - 1).
+
+    Values are counted first and the counts summed in range buckets, so no
+    task holds all distinct values.  Only the values beside each position
+    reach the driver.  Nulls are left out; without values all are None.
+    """
+    counts = checkpointed(df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0]
+    if not total:
+        return [None] * len(shares)
+    places = [share * (total - 1) for share in shares]
+    wanted = sorted({near(p) for p in places for near in (math.floor, math.ceil)})
+    keyed = with_bucket(counts, column, cut_points(counts, column))
+    sizes = keyed.groupBy("_bucket").agg(F.sum("_n").alias("_n"))
+    so_far = Window.partitionBy("_bucket").orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.withColumn("_upto", F.sum("_n").over(so_far))
+    spans = _join_offsets(local, F.broadcast(_offsets(sizes, [])), []).select(
+        F.col(f"l.{column}").cast("double").alias("value"),
+        (F.col("_offset") + F.col("_upto") - F.col("_n")).alias("first"),
+        (F.col("_offset") + F.col("_upto")).alias("end"),
+    )
+    places_column = F.array(*[F.lit(w) for w in wanted])
+    beside = spans.where(F.exists(places_column, lambda w: (w >= F.col("first")) & (w < F.col("end")))).collect()
+
+    def value(place: int) -> float:
+        return next(r["value"] for r in beside if r["first"] <= place < r["end"])
+
+    out = []
+    for p in places:
+        low, high = value(math.floor(p)), value(math.ceil(p))
+        out.append(low if low == high else (math.ceil(p) - p) * low + (p - math.floor(p)) * high)
+    return out

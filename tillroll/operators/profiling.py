@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.keys import quantiles
 from tillroll.operators.validation import merge_rows
 from tillroll.schemas import RAW_COLUMNS
 
@@ -50,17 +51,16 @@ def profile_head(raw: DataFrame, n: int = 10) -> DataFrame:
 def profile_numeric(raw: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each numeric column.
 
-    Exact quartiles interpolate between order statistics at q * (count - 1);
-    they keep every distinct value of a column in memory, which suits
-    quantities and prices.  ``exact=False`` uses ``percentile_approx``, whose
-    rank error is at most count / ``accuracy``.
+    Exact quartiles interpolate between order statistics at q * (count - 1).
+    ``exact=False`` uses ``percentile_approx``, whose rank error is at most
+    count / ``accuracy``, and needs one scan.
     """
     aggs = []
     for c in NUMERIC_COLUMNS:
         x = F.col(c)
         xd = x.cast("double")
         if exact:
-            q = F.percentile(x, [0.25, 0.5, 0.75])
+            q = F.array(*[F.lit(v).cast("double") for v in quantiles(raw, c, [0.25, 0.5, 0.75])])
         else:
             q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
         aggs += [

@@ -22,9 +22,11 @@ from pyspark.sql import types as T
 
 from tillroll.functions.money import div_round, round_half_up, to_money2
 from tillroll.functions.text import strip_space
+from tillroll.operators.cleaning import first_copies
 from tillroll.operators.keys import number_rows, rank_rows
 from tillroll.operators.star import Star
 from tillroll.plans.workspace import checkpointed
+from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources.lookups import small_lookup
 
 
@@ -647,17 +649,49 @@ def customer_rfm(star: Star) -> DataFrame:
     ).orderBy("customer_id")
 
 
+#: Unit-price bands by their lower bound in pounds.
+PRICE_BANDS = {"under 1": 0, "1 to 2": 1, "2 to 5": 2, "5 to 10": 5, "10 to 20": 10, "20 and over": 20}
+
+
+def price_band_revenue(star: Star) -> DataFrame:
+    """Revenue and units sold per unit-price band; a price on a bound is in the higher band.
+
+    All bands are listed; those without sales have zeros.
+    """
+    reached = [F.when(F.col("unit_price") >= low, F.lit(low)) for low in sorted(PRICE_BANDS.values(), reverse=True)]
+    sums = (
+        sales(star)
+        .groupBy(F.coalesce(*reached).alias("_low"))
+        .agg(F.sum("total_amount").alias("_sum"), F.sum("quantity").alias("_units"))
+    )
+    bands = star.fact_sales.sparkSession.createDataFrame(list(PRICE_BANDS.items()), "price_band string, low int")
+    return (
+        bands.join(sums, F.col("low") == F.col("_low"), "left")
+        .select(
+            "price_band",
+            F.col("low").cast("decimal(10,2)").alias("price_from"),
+            to_money2(F.coalesce("_sum", F.lit(0))).alias("revenue"),
+            F.coalesce("_units", F.lit(0)).cast("bigint").alias("units_sold"),
+        )
+        .orderBy("price_from")
+    )
+
+
 def product_return_rate(star: Star, returns: DataFrame) -> DataFrame:
     """Returned against sold units for every product of the star.
 
     ``returns`` are raw lines with a negative quantity (the returns table);
     their codes are stripped and upper-cased to match the product
-    dimension.  Both sides are summed per product before they meet, so the
+    dimension.  As among the sales, guests and repeated lines don't count.
+    Both sides are summed per product before they meet, so the
     join is between two per-product aggregates.  ``return_rate`` is
     returned units over sold units, to four places; null when none sold.
     """
     returned = (
-        returns.where(F.col("quantity") < 0)
+        first_copies(
+            returns.where((F.col("quantity") < 0) & F.col("customer_id").isNotNull()),
+            keys=[*RAW_COLUMNS, "return_amount"],
+        )
         .select(F.upper(strip_space("stock_code")).alias("stock_code"), "quantity", "return_amount")
         .groupBy("stock_code")
         .agg(
@@ -726,16 +760,3 @@ def register_view(name: str, star: Star) -> DataFrame:
     df = VIEWS[name](star)
     df.createOrReplaceTempView(name)
     return df
-
-
-def register_views(star: Star) -> dict[str, DataFrame]:
-    """Register the four views as temporary views under their names."""
-    views = {
-        "vw_monthly_revenue": vw_monthly_revenue(star),
-        "vw_product_performance": vw_product_performance(star),
-        "vw_customer_summary": vw_customer_summary(star),
-        "vw_country_revenue": vw_country_revenue(star),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return views

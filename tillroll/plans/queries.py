@@ -178,9 +178,11 @@ def unresolved_key_counts(spark, folder):
 
 
 def fact_sales_unknown_customer(spark, folder):
-    star = published_star(spark, folder)
+    """The fact with guest lines under key 0, and a stored customer dimension that has this key."""
+    dims = published_star(spark, folder).dimensions()
+    dims.customer = _stored(spark, dimensions.with_unknown_customer(dims.customer), "dim_customer_with_unknown")
     lines = cleaning.clean_lines(_raw(spark, folder), skip=("null_customer_id",))
-    return facts.fact_sales_unknown_customer(lines, star.dimensions())
+    return facts.fact_sales_unknown_customer(lines, dims)
 
 
 # ---------------------------------------------------------------------------
@@ -197,7 +199,7 @@ def fact_totals(spark, folder):
 
 def _built_and_stored(spark, folder):
     star, clean = _star_and_lines(spark, folder)
-    built = facts.fact_sales(clean, star.dimensions())
+    built = facts.round_money(facts.complete_lines(clean, star.dimensions()))
     return built, star.fact_sales
 
 
@@ -296,6 +298,10 @@ def category_monthly_revenue(spark, folder):
     return reports.category_monthly_revenue(published_star(spark, folder))
 
 
+def price_band_revenue(spark, folder):
+    return reports.price_band_revenue(published_star(spark, folder))
+
+
 def region_category_mix(spark, folder):
     return reports.region_category_mix(published_star(spark, folder))
 

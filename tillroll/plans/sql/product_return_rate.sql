@@ -6,7 +6,9 @@ returned AS (
     SELECT upper(regexp_replace(stock_code, {{ws}}, '', 'g')) AS code,
         -sum(quantity) AS units_returned, count(*) AS return_lines,
         -sum(CAST(quantity * unit_price AS DECIMAL(23,3))) AS value
-    FROM invoice_lines WHERE quantity < 0
+    FROM (
+        SELECT DISTINCT * EXCLUDE (source_order) FROM invoice_lines WHERE quantity < 0 AND customer_id IS NOT NULL
+    )
     GROUP BY 1
 )
 SELECT p.stock_code, p.description, p.product_category,

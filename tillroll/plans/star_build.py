@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.rules import RULES
@@ -58,38 +58,21 @@ def now_utc() -> _dt.datetime:
 def clean_and_store(spark: SparkSession, raw: DataFrame, root: str, run_id: str) -> DataFrame:
     """Clean ``raw`` into run ``run_id`` and write its cleaning report beside it.
 
-    The rule counts are observed while the cleaned lines are written, so
-    the input is scanned once.  Returns the report as stored.
+    Duplicates are the lines that pass the other rules less those stored, so
+    the report needs one more scan but no second removal of duplicates.
+    Returns the report as stored.
     """
     raw = raw.select(CLEAN_SCHEMA.fieldNames()[:9])
-    tagged = cleaning.tag_rules(raw)
-    seen = Observation("rules")
-    counted = tagged.observe(
-        seen,
+    snapshots.write_snapshot(cleaning.clean_lines(raw), root, run_id, "cleaned")
+    final = F.lit(snapshots.read_snapshot(spark, root, run_id, "cleaned").count())
+    rule = F.col(cleaning.RULE)
+    totals = cleaning.tag_rules(raw).agg(
         F.count(F.lit(1)).alias("initial_rows"),
-        *[F.count_if(F.col(cleaning.RULE) == r).alias(f"removed_{r}") for r in RULES[:-1]],
-        F.count_if(F.col(cleaning.RULE).isNull()).alias("passing"),
+        *[F.count_if(rule == r).alias(f"removed_{r}") for r in RULES[:-1]],
+        (F.count_if(rule.isNull()) - final).alias("removed_duplicates"),
+        final.alias("final_rows"),
     )
-    kept = cleaning.first_copies(counted.where(F.col(cleaning.RULE).isNull()).drop(cleaning.RULE))
-    cleaned = cleaning.normalize(kept).select(CLEAN_SCHEMA.fieldNames())
-    kept_seen = Observation("kept")
-    cleaned = cleaned.observe(kept_seen, F.count(F.lit(1)).alias("final_rows"))
-    snapshots.write_snapshot(cleaned, root, run_id, "cleaned")
-    try:
-        totals = dict(seen.get)
-        final_rows = int(kept_seen.get.get("final_rows", 0))
-    except Exception:
-        # The optimiser can drop a plan over provably empty input, and its
-        # metrics with it; count in one aggregate instead.
-        totals_df = cleaning.cleaning_totals(raw)
-    else:
-        row = {f"removed_{r}": int(totals.get(f"removed_{r}", 0) or 0) for r in RULES[:-1]}
-        row["removed_duplicates"] = int(totals.get("passing", 0) or 0) - final_rows
-        row["initial_rows"] = int(totals.get("initial_rows", 0) or 0)
-        row["final_rows"] = final_rows
-        cols = [f"removed_{r}" for r in RULES] + ["initial_rows", "final_rows"]
-        totals_df = spark.createDataFrame([tuple(row[c] for c in cols)], ", ".join(f"{c} bigint" for c in cols))
-    report = cleaning.report_from_totals(totals_df)
+    report = cleaning.report_from_totals(totals)
     report.coalesce(1).write.mode("errorifexists").parquet(f"{snapshots.run_path(root, run_id)}/cleaning_report")
     return spark.read.parquet(f"{snapshots.run_path(root, run_id)}/cleaning_report")
 
@@ -197,28 +180,16 @@ def store_fact(spark, clean: DataFrame, dims: Dimensions, root: str, run_id: str
     The keyed lines are written to a staging folder of the run first and
     read back, so numbering them (which reads its input for bucket sizes
     and again for the rows) never evaluates the key joins twice.  The built
-    row count and revenue are observed while the fact is written.  Returns
-    the check rows.
+    row count and revenue are those of the staged lines.  Returns the check
+    rows.
     """
     stage = f"{snapshots.run_path(root, run_id)}/_keyed_lines"
     keyed = facts.complete_lines(clean, dims)
     keyed.write.mode("errorifexists").parquet(stage)
-    built = facts.fact_rows(spark.read.schema(keyed.schema).parquet(stage), load_ts)
-    seen = Observation("fact_built")
-    built = built.observe(
-        seen,
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue"),
-    )
-    write_table(built, root, run_id, "fact_sales")
-    try:
-        m = seen.get
-        summary = spark.createDataFrame(
-            [(int(m.get("rows", 0) or 0), m.get("revenue") or 0)], "rows bigint, revenue decimal(38,2)"
-        )
-    except Exception:
-        # No metrics when the plan was optimised away over empty input.
-        summary = validation.fact_summary(facts.fact_sales(clean, dims, load_ts))
+    staged = spark.read.schema(keyed.schema).parquet(stage)
+    summary = validation.fact_summary(facts.round_money(staged))
+    summary = spark.createDataFrame(summary.collect(), summary.schema)  # one row, needed after the stage is gone
+    write_table(facts.fact_rows(staged, load_ts), root, run_id, "fact_sales")
     fs.remove_stage(spark, stage)
     stored = Star(
         dims.customer, dims.product, dims.date, dims.country, read_table(spark, root, run_id, "fact_sales")
