@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, dimensions, facts, profiling, reports, validation
+from tillroll.operators import cleaning, dimensions, facts, profiling, purchases, reports, validation
 from tillroll.operators.facts import Dimensions
 from tillroll.operators.star import Star
 from tillroll.plans import star_build
@@ -330,6 +330,18 @@ def product_return_rate(spark, folder):
     return reports.product_return_rate(published_star(spark, folder), cleaning.return_lines(_raw(spark, folder)))
 
 
+def product_pairs(spark, folder):
+    return purchases.product_pairs(published_star(spark, folder))
+
+
+def match_returns_to_sales(spark, folder):
+    return purchases.match_returns_to_sales(cleaning.return_lines(_raw(spark, folder)), _clean(spark, folder))
+
+
+def customer_segment_history(spark, folder):
+    return purchases.customer_segment_history(_clean(spark, folder))
+
+
 def monthly_revenue_from_raw(spark, folder):
     return reports.monthly_revenue_from_lines(_clean(spark, folder))
 
