@@ -119,8 +119,12 @@ _CARD = [("invoices", "invoice_no"), ("stock_codes", "stock_code"), ("customers"
 
 
 def profile_cardinality(raw: DataFrame) -> DataFrame:
-    """Distinct non-null invoices, codes, customers and countries, compared as stored."""
-    return raw.agg(*[F.count_distinct(c).cast("bigint").alias(name) for name, c in _CARD])
+    """Distinct non-null invoices, codes, customers and countries, compared as stored.
+
+    Each column is counted by itself and read alone; counting them together
+    would send every line once for each column.
+    """
+    return merge_rows(*[raw.agg(F.count_distinct(c).cast("bigint").alias(name)) for name, c in _CARD])
 
 
 def profile_cardinality_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -215,11 +219,10 @@ def profile_summary(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("customer_id").isNull()).cast("bigint").alias("null_customers"),
         F.count_if(F.col("description").isNull()).cast("bigint").alias("null_descriptions"),
         *_anomaly_counts(),
-        *[F.count_distinct(c).cast("bigint").alias(name) for name, c in _CARD],
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
     )
-    merged = merge_rows(simple, profile_duplicates(raw))
+    merged = merge_rows(simple, profile_cardinality(raw), profile_duplicates(raw))
     return merged.select(
         "rows",
         "columns",
