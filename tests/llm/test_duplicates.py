@@ -86,12 +86,18 @@ def test_links_connect_close_fingerprints_of_every_pattern(spark):
     assert roots(signed, [(r["a"], r["b"]) for r in found]) == roots(signed, linked)
 
 
-def one_edit(a: list[str], b: list[str]) -> bool:
-    if len(a) < len(b):
-        a, b = b, a
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
-    return len(a) == len(b) + 1 and any(a[:i] + a[i + 1 :] == b for i in range(len(a)))
+def edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def near_copies(a: list[str], b: list[str]) -> bool:
+    bound = max(len(a), len(b)) // 10
+    return a == b or abs(len(a) - len(b)) <= bound and 0 < bound and edits(a, b) <= bound
 
 
 def plain_line_dedup(rows):
@@ -103,10 +109,10 @@ def plain_line_dedup(rows):
         kept, lost = [], False
         for line in text.split("\n"):
             words = line.split()
-            near = [s for s in seen if s == words or max(len(s), len(words)) >= 10 and one_edit(s, words)]
+            near = len(words) >= 5 and any(near_copies(s, words) for s in seen)
             if len(words) >= 5:
                 seen.append(words)
-            if len(words) >= 5 and near:
+            if near:
                 lost = True
             else:
                 kept.append(line)
@@ -137,6 +143,23 @@ def test_lines_match_all_pairs(spark, docs):
     assert line_dedup.remove_repeated_lines(docs([])).count() == 0
 
 
+def test_long_lines_may_differ_in_more_words(spark, docs):
+    rng = random.Random(7)
+    rows = []
+    for n in (20, 29, 30, 57, 120, 400):
+        base = [f"t{rng.randrange(300)}" for _ in range(n)]
+        rows.append((len(rows), " ".join(base)))
+        for count in (n // 10 - 1, n // 10, n // 10 + 1, n // 10 + 2):
+            for _ in range(3):
+                line = list(base)
+                for k, at in enumerate(sorted(rng.sample(range(n), count), reverse=True)):
+                    line[at : at + rng.randrange(2)] = [f"new{k}"] * rng.randrange(2)
+                rows.append((len(rows), " ".join(line)))
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs(rows)).collect()}
+    assert found == plain_line_dedup(rows)
+    assert 6 < len(found) < len(rows) // 2
+
+
 def plain_hits(text, items, size=10):
     def words(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

@@ -1,14 +1,15 @@
 """Removal of lines that repeat or nearly repeat an earlier line of the corpus.
 
 Lines are compared as sequences of words.  Equal lines are one row first.
-Lines within one edit (a word inserted, deleted or replaced) are found by
-their deletion neighbourhood: a line emits itself and every variant with one
-word left out, as hashed keys.  Two lines within one edit share a key.  Lines
-that share one are compared word by word, and only the earliest stays.
-
-Most lines have no near copy, and a cheap test shows it: with one edit, the
-first or the last half of the words is the same in both lines.  Only lines
-that share a half with another emit variants.
+Lines are near copies if few words have to be inserted, deleted or replaced
+to turn one into the other: one in every ten of the longer line.
+
+So few edits leave runs of words untouched.  Each edit touches at most
+``RUN`` of the runs of ``RUN`` words, so if the runs of all lines are put in
+one order, the first run that two near copies share is among the first few of
+each.  Only lines that share such a run are compared, and any order will do.
+A first search puts long words first, which takes no knowledge of other lines.
+Lines that it finds are searched again with their rarest runs first.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from tillroll.plans.workspace import checkpointed
 
 #: Shorter lines always stay: lists, headings and code repeat them by nature.
 MIN_WORDS = 5
-#: Shorter lines must be equal; one other word gives them another meaning.
-MIN_EDITED_WORDS = 10
+#: Near copies differ by one edit in so many words; shorter lines must be equal.
+WORDS_PER_EDIT = 10
+#: Words of a run.  Near copies have five in a row in common, or more.
+RUN = 4
 
-REPLACED, LONGER, SHORTER = range(3)
 Save = Callable[[DataFrame], DataFrame]
 
 
@@ -36,32 +38,43 @@ def _plain(line: Column) -> Column:
     return F.when(uneven, F.btrim(F.regexp_replace(line, SPACE, " "))).otherwise(line)
 
 
-def _half_keys(line: Column, n: Column) -> Column:
-    """Keys of a line's first and last half, for partners of its length and of one word less or more."""
+def _needed_runs(n: Column) -> Column:
+    """How many runs of a line of ``n`` words hold one of any near copy's; that may be longer by a word in ten."""
+    return (F.floor(n / (WORDS_PER_EDIT - 1)) * RUN + 1).cast("int")
 
-    def pair(half: Column) -> list[Column]:
-        first, last = F.call_function("substring_index", line, F.lit(" "), half), F.call_function("substring_index", line, F.lit(" "), -half)
-        return [F.xxhash64(F.lit(1), half, first), F.xxhash64(F.lit(2), half, last)]
 
-    half, less = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
-    keys = F.when(half == less, F.array(*pair(half))).otherwise(F.array(*pair(half), *pair(less)))
-    return F.when(n >= MIN_EDITED_WORDS - 1, keys).otherwise(F.array().cast("array<bigint>"))
+def _runs(words: Column) -> Column:
+    """A number for each different run of ``words``; those of long words are smaller."""
+
+    def number(run: Column) -> Column:
+        size = F.least(F.octet_length(run), F.lit(127)).cast("long")
+        return F.coalesce(F.shiftrightunsigned(F.xxhash64(run), 8) - F.shiftleft(size, 56), F.lit(0))
+
+    # A slice would copy the whole line for each run.
+    runs = F.transform(F.sequence(F.lit(0), F.size(words) - RUN), lambda i: F.concat(*[F.get(words, i + k) for k in range(RUN)]))
+    return F.array_distinct(F.transform(runs, number))
+
+
+def _first_runs(line: Column, n: Column) -> Column:
+    """The runs of long words by which a line's near copies are found."""
+    runs = F.slice(F.sort_array(let(F.split(line, " "), _runs)), F.lit(1), _needed_runs(n))
+    return F.when(n >= WORDS_PER_EDIT - 1, runs).otherwise(F.array().cast("array<bigint>"))
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Each line of at least ``MIN_WORDS`` words: its place, a hash of its words, and its halves' keys."""
+    """Each line of at least ``MIN_WORDS`` words: its place, a hash of its words, and its first runs."""
     lines = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "value"))
     plain = lines.select("doc", "line", _plain(F.col("value")).alias("value"))
     spaces = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(" ")))
     counted = plain.select("*", (spaces + 1).alias("n")).where(F.col("n") >= MIN_WORDS)
-    return counted.select("doc", "line", F.xxhash64("value").alias("hash"), _half_keys(F.col("value"), F.col("n")).alias("halves"))
+    return counted.select("doc", "line", F.xxhash64("value").alias("hash"), _first_runs(F.col("value"), F.col("n")).alias("runs"))
 
 
-def _candidates(docs: DataFrame, first: DataFrame, doc_id: str, text: str, save: Save) -> DataFrame:
-    """``hash``, first place (``at``) and ``words`` of lines that share a half with another line."""
-    halves = first.select("hash", F.explode("halves").alias("half"))
-    shared = save(halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("half"))
-    hashes = save(halves.join(broadcast_if_small(shared), "half", "left_semi").select("hash").distinct())
+def _candidates(docs: DataFrame, lines: DataFrame, first: DataFrame, doc_id: str, text: str, save: Save) -> DataFrame:
+    """``hash``, first place (``at``) and ``words`` of lines that share a run with another line."""
+    runs = lines.select("hash", F.explode("runs").alias("run"))
+    shared = save(runs.groupBy("run").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("run"))
+    hashes = save(runs.join(broadcast_if_small(shared), "run", "left_semi").select("hash").distinct())
     places = save(
         first.join(broadcast_if_small(hashes), "hash", "left_semi")
         .groupBy("doc")
@@ -86,70 +99,58 @@ def _candidates(docs: DataFrame, first: DataFrame, doc_id: str, text: str, save:
     )
 
 
-def _variants(chosen: DataFrame) -> DataFrame:
-    """The deletion neighbourhood of each line as ``key``, ``kind``, ``hash`` and ``gap``.
+def _rare_runs(chosen: DataFrame, save: Save) -> DataFrame:
+    """``run`` and ``hash``: the rarest runs of each line, as far as other lines have them too."""
+    every = chosen.select("hash", _needed_runs(F.size("words")).alias("needed"), let(F.col("words"), _runs).alias("runs"))
+    runs = save(every.select("hash", "needed", F.size("runs").alias("all"), F.explode("runs").alias("run")))
+    common = save(runs.groupBy("run").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1"))
+    # Runs that no other line has come first in the order; they take places without being rows here.
+    found = runs.join(broadcast_if_small(common), "run")
+    last = F.row_number().over(Window.partitionBy("hash").orderBy(F.desc("lines"), F.desc("run")))  # runs of one line
+    return save(found.withColumn("last", last).where(F.col("all") - F.col("last") < F.col("needed")).select("run", "hash"))
 
-    No variant is written out: its hash joins those of the words before and
-    after the gap.  REPLACED keys are equal for lines that differ only at the
-    gap.  A LONGER key is that of the line that is left without the word, and
-    each line has its own as a SHORTER key.
-    """
-    word = chosen.select("hash", F.size("words").alias("n"), F.posexplode("words").alias("gap", "word"))
-    word = word.select("hash", "n", "gap", F.xxhash64("word", "gap").alias("here"), F.xxhash64("word", F.col("gap") - 1).alias("moved"))
-    line = Window.partitionBy("hash").orderBy("gap")
-    before = F.bit_xor("here").over(line.rowsBetween(Window.unboundedPreceding, -1))
-    moved = F.bit_xor("moved").over(line.rowsBetween(Window.unboundedPreceding, 0))
-    every = Window.partitionBy("hash")
-    summed = word.select(
-        "hash",
-        "n",
-        "gap",
-        F.coalesce(before, F.lit(0)).bitwiseXOR(moved).bitwiseXOR(F.bit_xor("moved").over(every)).alias("rest"),
-        F.bit_xor("here").over(every).alias("all"),
-    )
 
-    def variant(kind: int, *parts: Column | str) -> Column:
-        return F.struct(F.xxhash64(F.lit(kind == REPLACED), *parts).alias("key"), F.lit(kind).alias("kind"))
+def _letters(words: Column, number: Callable[[Column], Column]) -> Column:
+    """A text with one letter for each word, so that edits of letters are edits of words."""
+    code = F.transform(words, lambda w: F.lpad(F.hex(number(w) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
 
-    variants = F.array(
-        variant(REPLACED, "n", "rest", "gap"),
-        variant(LONGER, F.col("n") - 1, "rest"),
-        F.when(F.col("gap") == 0, variant(SHORTER, "n", "all")),
-    )
-    return summed.select("hash", "gap", F.explode(variants).alias("v")).where("v is not null").select("v.*", "hash", "gap")
+
+def _near(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Hashes of lines whose ``other`` line in ``pairs`` is a near copy."""
+    letters = _letters(F.col("words"), lambda w: F.pmod(F.xxhash64(w), F.lit(1 << 20)))
+    line = chosen.select("hash", "words", letters.alias("letters"))
+    both = pairs.join(line, "hash").join(line.select(*[F.col(c).alias(f"_{c}") for c in line.columns]), F.col("other") == F.col("_hash"))
+    edits = F.floor(F.greatest(F.size("words"), F.size("_words")) / WORDS_PER_EDIT).cast("int")
+
+    def within(a: Column, b: Column) -> Column:
+        return F.call_function("levenshtein", a, b, edits) >= 0
+
+    def exact(different: Column) -> Column:
+        a, b = (_letters(F.col(c), lambda w: F.array_position(different, w)) for c in ("words", "_words"))
+        return within(a, b)
+
+    # Words may share a letter by chance, which only hides edits; those few pairs get letters of their own.
+    different = F.array_distinct(F.concat("words", "_words"))
+    return both.where(F.when(within(F.col("letters"), F.col("_letters")), let(different, exact))).select("hash").distinct()
 
 
 def _near_copies(chosen: DataFrame, save: Save) -> DataFrame:
-    """Hashes of lines within one edit of an earlier line."""
-    variants = save(_variants(chosen))
-    shared = save(
-        variants.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("key")
-    )
-    places = chosen.select("hash", "at")
-    keys = save(variants.join(broadcast_if_small(shared), "key", "left_semi").join(places, "hash"))
-    # If any partner is earlier, the earliest one is, so a line is compared with that one only.
-    earliest = keys.groupBy("key", "kind").agg(F.min(F.struct("at", "hash", "gap")).alias("e"))
-    partner = F.when(F.col("kind") == LONGER, SHORTER).when(F.col("kind") == SHORTER, LONGER).otherwise(REPLACED)
-    earliest = earliest.select(F.col("key").alias("_key"), partner.alias("_kind"), "e")
-    pairs = keys.join(earliest, (F.col("key") == F.col("_key")) & (F.col("kind") == F.col("_kind"))).where("e.at < at")
-    mine = chosen.select(F.col("hash").alias("_mine"), F.col("words").alias("mine"))
-    other = chosen.select(F.col("hash").alias("_other"), F.col("words").alias("other"))
-
-    def without(line: str, gap: Column) -> Column:
-        return F.concat(F.slice(line, F.lit(1), gap), F.slice(line, gap + 2, F.size(line)))
-
-    one_edit = (
-        F.when(F.col("kind") == REPLACED, without("mine", F.col("gap")) == without("other", F.col("gap")))
-        .when(F.col("kind") == LONGER, without("mine", F.col("gap")) == F.col("other"))
-        .otherwise(F.col("mine") == without("other", F.col("e.gap")))
-    )
-    return save(
-        pairs.join(mine, F.col("hash") == F.col("_mine"))
-        .join(other, F.col("e.hash") == F.col("_other"))
-        .where((F.greatest(F.size("mine"), F.size("other")) >= MIN_EDITED_WORDS) & one_edit)
-        .select("hash")
-        .distinct()
-    )
+    """Hashes of lines that are near copies of an earlier line.
+
+    Each line is compared with the earliest that has one of its runs, which
+    settles large groups of copies; only the others are compared with all.
+    """
+    places = chosen.select("hash", "at", F.size("words").alias("n"))
+    runs = save(_rare_runs(chosen, save).join(places, "hash"))
+    earliest = runs.groupBy("run").agg(F.min(F.struct("at", "hash")).alias("e"))
+    pairs = runs.join(earliest, "run").where("e.at < at").select("hash", F.col("e.hash").alias("other")).distinct()
+    settled = save(_near(pairs, chosen))
+    rest = runs.join(broadcast_if_small(settled), "hash", "left_anti")
+    earlier = runs.select("run", F.col("hash").alias("other"), F.col("at").alias("_at"), F.col("n").alias("_n"))
+    close = F.abs(F.col("n") - F.col("_n")) * WORDS_PER_EDIT <= F.greatest("n", "_n")
+    pairs = rest.join(earlier, "run").where((F.col("_at") < F.col("at")) & close).select("hash", "other").distinct()
+    return save(settled.union(_near(pairs, chosen)))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,11 +162,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     with scratch_tables(docs.sparkSession) as save:
         lines = save(_lines(docs, doc_id, text))
         first = save(
-            lines.groupBy("hash").agg(
-                F.min(F.struct("doc", "line")).alias("at"), F.count(F.lit(1)).alias("n"), F.first("halves").alias("halves")
-            )
+            lines.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("at"), F.count(F.lit(1)).alias("n"))
         )
-        chosen = _candidates(docs, first.select("hash", "at.*", "halves"), doc_id, text, save)
+        chosen = _candidates(docs, lines, first.select("hash", "at.*"), doc_id, text, save)
         near = _near_copies(chosen, save).select("hash", F.lit(True).alias("near"))
         judged = first.join(near, "hash", "left").where("n > 1 or near")
         judged = save(judged.select(F.col("hash").alias("_hash"), "at", "near"))
