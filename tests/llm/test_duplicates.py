@@ -160,6 +160,12 @@ def test_long_lines_may_differ_in_more_words(spark, docs):
     assert 6 < len(found) < len(rows) // 2
 
 
+def test_few_rows_with_long_lists_are_not_broadcast(spark):
+    table = spark.range(2).select("id", F.array_repeat(F.lit(1), 10).alias("lines"))
+    assert line_dedup.broadcast_lists_if_small(table, "lines", 19) is table
+    assert line_dedup.broadcast_lists_if_small(table, "lines", 20) is not table
+
+
 def plain_hits(text, items, size=10):
     def words(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

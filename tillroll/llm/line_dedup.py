@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SPACE, broadcast_if_small, let, scratch_tables
+from tillroll.llm.common import BROADCAST_ROWS, SPACE, broadcast_if_small, let, scratch_tables
 from tillroll.plans.workspace import checkpointed
 
 #: Shorter lines always stay: lists, headings and code repeat them by nature.
@@ -70,6 +70,12 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return counted.select("doc", "line", F.xxhash64("value").alias("hash"), _first_runs(F.col("value"), F.col("n")).alias("runs"))
 
 
+def broadcast_lists_if_small(saved: DataFrame, lists: str, entries: int = BROADCAST_ROWS) -> DataFrame:
+    """``saved`` marked for broadcast if its ``lists``, none of them empty, have at most ``entries`` entries in all."""
+    total = saved.agg(F.sum(F.size(lists))).first()[0] or 0
+    return F.broadcast(saved) if total <= entries else saved
+
+
 def _candidates(docs: DataFrame, lines: DataFrame, first: DataFrame, doc_id: str, text: str, save: Save) -> DataFrame:
     """``hash``, first place (``at``) and ``words`` of lines that share a run with another line."""
     runs = lines.select("hash", F.explode("runs").alias("run"))
@@ -89,7 +95,7 @@ def _candidates(docs: DataFrame, lines: DataFrame, first: DataFrame, doc_id: str
         return F.transform("wanted", line)
 
     found = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).join(
-        broadcast_if_small(places), F.col("_doc").eqNullSafe(F.col("doc"))
+        broadcast_lists_if_small(places, "wanted"), F.col("_doc").eqNullSafe(F.col("doc"))
     )
     return save(
         found.select("doc", F.explode(let(F.split("_text", "\n"), chosen)).alias("x"))
@@ -182,7 +188,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     removed = repeated_lines(docs, doc_id, text)
     joined = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
-        broadcast_if_small(removed), F.col("_id").eqNullSafe(F.col("doc")), "left"
+        broadcast_lists_if_small(removed, "removed"), F.col("_id").eqNullSafe(F.col("doc")), "left"
     )
     rest = let(
         F.split("_text", "\n"),
