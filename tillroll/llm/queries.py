@@ -18,11 +18,14 @@ from tillroll.llm import (
     host_quality,
     language_vectors,
     line_dedup,
+    page_text,
     quality_rules,
     secret_tags,
     shuffled_shards,
     simhash_groups,
+    token_alignment,
     token_files,
+    word_runs,
 )
 from tillroll.llm.common import tokenizer_path
 from tillroll.plans.workspace import checkpointed, job_root
@@ -155,3 +158,46 @@ def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each text in ``docs``: how many, the longest, and checksums of all and of what they leave."""
+    marked = word_runs.mark_runs(docs.select("doc_id", "text"))
+    # The longest run, then the earliest, then the one of the smallest period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"])))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = marked.withColumn("longest", longest)
+    length, period = -F.col("longest.col1"), F.col("longest.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page and its length in characters."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    found = page_text.extract_main_text(pages)
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each text, and how usual its links are in the corpus."""
+    files = [tokenizer_path(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(_documents(spark, folder), *files).drop("text", "groups")
+    return token_alignment.count_links(aligned).select(
+        "doc_id",
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+    )
