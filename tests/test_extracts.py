@@ -1,8 +1,11 @@
 """Parsing of extract lines: every check and every quoting rule."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tillroll.operators import cleaning
 from tillroll.sources import extracts
 
@@ -60,6 +63,32 @@ def test_bad_lines_carry_first_reason(spark):
     assert bad == {6: "quantity", 7: "invoice_date", 8: "unit_price", 9: "customer_id", 10: "field_count", -2: "unit_price"}
 
 
+def test_a_comma_separates_if_an_even_number_of_quotes_follows(spark):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices('a",', k=rng.randint(0, 12))) for _ in range(500)] + ['"' * 100_000, '"a",' * 50_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, line string")
+    found = dict(df.select("i", extracts._split_fields(F.col("line"))).collect())
+    for i, text in enumerate(texts):
+        fields, quotes = [""], text.count('"')
+        for c in text:
+            quotes -= c == '"'
+            if c == "," and quotes % 2 == 0:
+                fields.append("")
+            else:
+                fields[-1] += c
+        assert found[i] == fields
+
+
+def test_a_line_of_many_quotes_lands_in_quarantine(spark):
+    lines = [("pos_0001_20240111.csv", i, raw) for i, raw in enumerate([b'"' * 100_000, b'"a",' * 50_000, LINES[1][2]])]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, raw binary")
+    assert sorted((r["line_no"], r["reason"]) for r in extracts.extract_bad_lines(df).collect()) == [
+        (0, "field_count"),
+        (1, "field_count"),
+    ]
+    assert extracts.ingest_extract_lines(df).count() == 1
+
+
 def test_extract_cleaning_keeps_first_copy_by_file_and_line(spark):
     cleaned = cleaning.clean_extract_lines(extracts.ingest_extract_lines(_lines(spark))).collect()
     keys = sorted((r["file_name"], r["line_no"]) for r in cleaned)

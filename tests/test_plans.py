@@ -1,9 +1,7 @@
 """Plan shape: no Python in the loop, filters reach the scan, no single-task windows over lines."""
 
-import tempfile
-
 from tillroll.operators import cleaning, dimensions, facts, keys, reports
-from tillroll.plans import star_build
+from tillroll.plans import queries
 from tillroll.sources import tables
 
 
@@ -40,6 +38,25 @@ def test_profile_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<description:string>" in plan
 
 
+def test_reports_read_no_raw_line_once_the_star_is_published(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    queries.published_star(spark, folder)
+    for report in (queries.monthly_revenue, queries.orphan_counts, queries.unresolved_key_counts):
+        assert "invoice_lines" not in _plan(report(spark, folder))
+
+
+def test_changed_input_gives_a_new_star(spark, data_root, tmp_path):
+    for name in queries.STAR_INPUTS:
+        tables.read_table(spark, f"{data_root}/sf0.001", name).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = queries.monthly_revenue(spark, str(tmp_path)).count()
+    extra = tables.read_table(spark, str(tmp_path), "invoice_lines").limit(1).selectExpr(
+        "-1L source_order", "'1' invoice_no", "'X' stock_code", "'x' description", "1 quantity",
+        "timestamp_ntz'1999-01-01 10:00:00' invoice_date", "cast(1 as decimal(12,3)) unit_price", "1L customer_id", "'France' country"
+    )
+    extra.write.mode("append").parquet(f"{tmp_path}/invoice_lines.parquet")
+    assert queries.monthly_revenue(spark, str(tmp_path)).count() == before + 1
+
+
 def test_line_windows_are_bucketed(spark):
     df = spark.range(0, 60000).selectExpr("id as source_order")
     numbered = keys.number_rows(df, ["source_order"], "sales_id")

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.fixtures import edge_lines
+from tests.fixtures import edge_lines, ts
 from tillroll.operators import cleaning
 from tillroll.plans import jobs
+from tillroll.schemas import CLEAN_SCHEMA
 from tillroll.sources import snapshots
 from tillroll.sources.raw_csv import read_raw_csv
 
@@ -73,6 +74,24 @@ def test_csv_round_trip_keeps_padding(spark):
     assert len(snapshots.complete_runs(spark, root)) == 2
 
 
+def test_csv_round_trip_keeps_line_breaks_and_empty_texts(spark, tmp_path):
+    rows = [
+        (i, *texts, 1, ts("2024-01-01 10:00"), Decimal("1.500"), None, "France", Decimal("1.500"), False)
+        for i, texts in enumerate(
+            [("", "", "a\nb"), ("1\r\n2", "x", 'say "hi", \\ \r'), (None, None, None), (" ", "\t", "\n"), ("NULL", "\\N", '"')]
+        )
+    ]
+    clean = spark.createDataFrame(rows, CLEAN_SCHEMA)
+    back = jobs.export_clean_csv(spark, clean, str(tmp_path)).collect()
+    assert sorted(map(tuple, back)) == rows
+
+
+def test_read_raw_csv_with_a_line_break_inside_a_field(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(RAW_CSV.replace("HAND ", "HAND\n"), encoding="latin-1")
+    rows = read_raw_csv(spark, str(tmp_path), line_breaks=True).orderBy("source_order").collect()
+    assert [r["description"] for r in rows][1:3] == ["LANTERN, WHITE", 'HAND\n"WARMER"']
+
+
 def test_changed_rows_change_the_fingerprint_at_equal_size_and_time(spark, tmp_path):
     import os
 

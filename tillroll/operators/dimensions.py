@@ -48,7 +48,8 @@ def dim_country(clean: DataFrame, regions: DataFrame, load_ts=None) -> DataFrame
     ``country_key`` follows ascending binary order of the name, null last.
     A name not found exactly in ``regions`` belongs to region ``Other``.
     """
-    names = star_lines(clean).select(F.col("country").alias("country_name")).distinct()
+    # One row per country, saved once: the numbering reads it three times.
+    names = checkpointed(star_lines(clean).select(F.col("country").alias("country_name")).distinct())
     lookup = small_lookup(regions.select("country_name", "region"))
     with_region = names.join(lookup, "country_name", "left").withColumn(
         "region", F.coalesce(F.col("region"), F.lit(UNMAPPED_REGION))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, dimensions, facts, profiling, purchases, reports, validation
-from tillroll.operators.facts import Dimensions
 from tillroll.operators.star import Star
 from tillroll.plans import star_build
 from tillroll.plans.workspace import job_root
@@ -60,20 +59,14 @@ def _star_and_lines(spark: SparkSession, folder: str) -> tuple[Star, DataFrame]:
     return star_build.read_star(spark, *run), snapshots.read_snapshot(spark, *run, "cleaned")
 
 
-def _built_dims(spark: SparkSession, folder: str) -> tuple[DataFrame, Dimensions]:
-    clean = _clean(spark, folder)
-    built = star_build.build_dimensions(
-        spark, clean, tables.country_regions(spark, folder), tables.category_keywords(spark, folder), None
-    )
-    return clean, Dimensions(built["dim_customer"], built["dim_product"], built["dim_date"], built["dim_country"])
-
-
 # ---------------------------------------------------------------------------
 # Cleaning
 
 
 def cleaning_report(spark, folder):
-    return cleaning.cleaning_report(_raw(spark, folder))
+    """The report that the newest cleaning run stored beside its snapshot."""
+    root = _ensure_snapshot(spark, folder)
+    return star_build.stored_report(spark, root, snapshots.latest_complete_run(spark, root))
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -74,6 +74,11 @@ def clean_and_store(spark: SparkSession, raw: DataFrame, root: str, run_id: str)
     )
     report = cleaning.report_from_totals(totals)
     report.coalesce(1).write.mode("errorifexists").parquet(f"{snapshots.run_path(root, run_id)}/cleaning_report")
+    return stored_report(spark, root, run_id)
+
+
+def stored_report(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """The cleaning report that run ``run_id`` stored."""
     return spark.read.parquet(f"{snapshots.run_path(root, run_id)}/cleaning_report")
 
 
@@ -252,16 +257,15 @@ RULES_VERSION = 2
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the rows in the input tables and of the library's rules.
+    """A short digest of the files of the input tables and of the library's rules.
 
-    Sizes and times of files don't show every change, so the rows are hashed.
-    That is one scan; jobs that know their run read it by its id instead.
+    Files count by name, size and time of change, so no row is read.  After a
+    change that leaves all three as they were, build a new run, which readers
+    then take.
     """
     import hashlib
 
     h = hashlib.sha256(str(RULES_VERSION).encode())
     for p in paths:
-        rows = spark.read.parquet(p).select(F.xxhash64("*").alias("h"))
-        summed = rows.agg(F.count("h"), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
-        h.update(f"{p}|{tuple(summed)};".encode())
+        h.update(f"{p}|{fs.file_stamps(spark, p)};".encode())
     return h.hexdigest()[:16]

@@ -28,8 +28,8 @@ from tillroll.schemas import CSV_HEADER, PRICE
 HEADER_LINE = ",".join(CSV_HEADER)
 REASONS = ["field_count", "quantity", "invoice_date", "unit_price", "customer_id"]
 
-# A comma followed by an even number of quotes up to the end lies outside quotes.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields; Latin-1 text can't hold it.
+_BETWEEN_FIELDS = "\uE000"
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 _INTEGER = r"^[+-]?\d+$"
@@ -42,6 +42,20 @@ def decoded_line(raw: Column) -> Column:
     return F.regexp_replace(F.decode(raw, "ISO-8859-1"), F.lit("\r\\z"), F.lit(""))
 
 
+def _split_fields(line: Column) -> Column:
+    """The fields of ``line``: cut at commas that an even number of quotes follows.
+
+    The line is cut at its quotes, which takes the same steps however many
+    it has.  Every second piece, counted from the end, lies outside quotes.
+    """
+    unpaired = (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2 == 1
+    pieces = F.split(F.when(unpaired, F.concat(F.lit('"'), line)).otherwise(line), '"', -1)
+    marked = F.array_join(
+        F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", _BETWEEN_FIELDS)).otherwise(p)), '"'
+    )
+    return F.split(F.when(unpaired, F.substr(marked, F.lit(2))).otherwise(marked), _BETWEEN_FIELDS, -1)
+
+
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.regexp_replace(field, '^"|"$', "")
@@ -71,7 +85,7 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     The line is split once into an array of unquoted fields; the checks
     then read array elements.
     """
-    split = F.transform(F.split(F.col("line"), _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    split = F.transform(_split_fields(F.col("line")), _unquote)
     base = lines.select("file_name", "line_no", decoded_line(F.col("raw")).alias("line")).withColumn(
         "_f", split
     )

@@ -28,16 +28,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(total size, newest modification time) of the files under ``path``."""
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of each file under ``path``, sorted."""
     p, fs = _path(spark, path)
-    size, newest = 0, 0
-    it = fs.listFiles(p, True)
+    stamps, it = [], fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
-        size += st.getLen()
-        newest = max(newest, st.getModificationTime())
-    return size, newest
+        stamps.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return sorted(stamps)
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

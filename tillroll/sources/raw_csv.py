@@ -22,12 +22,16 @@ from tillroll.sources.extracts import _CUSTOMER, _parse_time
 TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in CSV_HEADER])
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Typed raw invoice lines from the CSV file(s) at ``path``; fails if missing.
 
     Empty unquoted fields are null; padding inside fields is kept.
     ``CustomerID`` may be written as ``17850.0``; ``InvoiceDate`` may be
     ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy H:mm``.
+
+    Large files are split over tasks, which a line break inside a quoted field
+    makes impossible.  Reading such a file fails, unless ``line_breaks`` is
+    set; then each file is read by one task.
     """
     text = (
         spark.read.schema(TEXT_SCHEMA)
@@ -37,6 +41,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", line_breaks)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -46,16 +46,29 @@ def latest_complete_run(spark: SparkSession, root: str) -> str:
     return runs[0]
 
 
+#: Stands for a missing value in CSV snapshots; Unicode keeps this code free of text.
+NO_VALUE = "\uffff"
+#: Every field is quoted, so that line breaks, padding and empty texts come back as they were.
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "nullValue": NO_VALUE,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+#: A file with line breaks inside fields can't be split, so files are kept small enough for one task.
+CSV_FILE_ROWS = 2_000_000
+
+
 def write_snapshot(df: DataFrame, root: str, run_id: str, name: str = "cleaned", fmt: str = "parquet") -> str:
     """Write ``df`` as table ``name`` of run ``run_id``; fails if it already exists."""
     path = f"{run_path(root, run_id)}/{name}"
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("encoding", "UTF-8").option(
-            "ignoreLeadingWhiteSpace", False
-        ).option("ignoreTrailingWhiteSpace", False).option("escape", '"').option(
-            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"
-        ).csv(path)
+        writer.options(**CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
     else:
         writer.parquet(path)
     return path
@@ -64,17 +77,7 @@ def write_snapshot(df: DataFrame, root: str, run_id: str, name: str = "cleaned",
 def read_snapshot(spark: SparkSession, root: str, run_id: str, name: str = "cleaned", fmt: str = "parquet") -> DataFrame:
     path = f"{run_path(root, run_id)}/{name}"
     if fmt == "csv":
-        df = (
-            spark.read.schema(CLEAN_SCHEMA)
-            .option("header", True)
-            .option("encoding", "UTF-8")
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
+        df = spark.read.schema(CLEAN_SCHEMA).options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(path)
         return conform(df, CLEAN_SCHEMA)
     return conform(spark.read.parquet(path), CLEAN_SCHEMA)
 
