@@ -96,6 +96,13 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     tagged = tag_rules(raw.select(RAW_SCHEMA.fieldNames()))
     failed = tagged.where(~passes_rules())
     passing = tagged.where(passes_rules())
+    repeated, later = _repeated_lines(passing)
+    copies = passing.join(repeated, later, "left_semi").withColumn(RULE, F.lit("duplicates"))
+    return failed.unionByName(copies)
+
+
+def _repeated_lines(passing: DataFrame) -> tuple[DataFrame, Column]:
+    """Groups of equal lines with their first place, and the condition that a line is a later one of a group."""
     repeated = (
         passing.groupBy(*RAW_COLUMNS)
         .agg(F.min("source_order").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -106,8 +113,16 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     cond = F.col("source_order") > F.col("_first")
     for c in RAW_COLUMNS:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
-    copies = passing.join(repeated, cond, "left_semi").withColumn(RULE, F.lit("duplicates"))
-    return failed.unionByName(copies)
+    return repeated, cond
+
+
+def tag_all_rules(raw: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
+    """Every raw line with ``rule``: the first of all six rules it fails, null if it is kept."""
+    tagged = tag_rules(raw.select(RAW_SCHEMA.fieldNames()), skip)
+    repeated, later = _repeated_lines(tagged.where(passes_rules(skip)))
+    found = tagged.join(repeated, later & F.col(RULE).isNull(), "left")
+    rule = F.when(F.col("_first").isNotNull(), F.lit("duplicates")).otherwise(F.col(RULE))
+    return found.select(*RAW_SCHEMA.fieldNames(), rule.alias(RULE))
 
 
 def cancelled_lines(raw: DataFrame) -> DataFrame:
@@ -214,11 +229,14 @@ def clean_extract_lines(ingested: DataFrame) -> DataFrame:
     line_no)``, file name first in binary order, so a repeat inside a file
     or in another file is a duplicate.
     """
-    passing = passing_lines(ingested)
-    firsts = passing.groupBy(*RAW_COLUMNS).agg(
-        F.min(F.struct("file_name", "line_no")).alias("_first")
-    )
-    kept = firsts.select("_first.file_name", "_first.line_no", *RAW_COLUMNS)
-    return normalize(kept).select(
+    return normalize(kept_extract_lines(ingested)).select(
         "file_name", "line_no", *RAW_COLUMNS, "total_amount", "is_return"
     )
+
+
+def kept_extract_lines(ingested: DataFrame) -> DataFrame:
+    """The ingested extract lines that pass the six rules, with their text as delivered."""
+    firsts = passing_lines(ingested).groupBy(*RAW_COLUMNS).agg(
+        F.min(F.struct("file_name", "line_no")).alias("_first")
+    )
+    return firsts.select("_first.file_name", "_first.line_no", *RAW_COLUMNS)

@@ -10,6 +10,7 @@ lines) when it keeps a sort-merge join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -90,18 +91,22 @@ def round_money(lines: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(keyed: DataFrame, load_ts=None, lines: DataFrame | None = None) -> DataFrame:
-    """Fact rows from keyed lines; ``sales_id`` numbers them in ``source_order``.
+def fact_rows(
+    keyed: DataFrame, load_ts=None, lines: DataFrame | None = None, after: int = 0, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Fact rows from keyed lines; ``sales_id`` numbers them in ``source_order``, from ``after`` + 1.
 
     ``lines`` (the cleaned lines the fact is built from) lets the numbering
     find its bucket boundaries with a one-column scan instead of evaluating
     the key joins twice.  Money is rounded once, here, half away from zero
-    to 2 places: a price of 0.001 is stored as 0.00.
+    to 2 places: a price of 0.001 is stored as 0.00.  Columns of the lines
+    named in ``keep`` come along.
     """
     numbered = number_rows(keyed, ["source_order"], "sales_id", cuts_from=lines)
+    numbered = numbered.withColumn("sales_id", F.col("sales_id") + after)
+    schema = T.StructType([*FACT_SALES.fields, *[keyed.schema[c] for c in keep]])
     return conform(
-        round_money(numbered).withColumns({"is_return": F.lit(False), "created_at": load_time(load_ts)}),
-        FACT_SALES,
+        round_money(numbered).withColumns({"is_return": F.lit(False), "created_at": load_time(load_ts)}), schema
     )
 
 
@@ -122,11 +127,16 @@ def fact_sales_unknown_customer(lines: DataFrame, dims: Dimensions, load_ts=None
     product, date or country key are still dropped.  Guest lines, a large
     share under one null key, stay out of the customer join.
     """
+    # Saved once: the numbering reads it three times.
+    return fact_rows(checkpointed(lines_with_unknown_customer(lines, dims)), load_ts)
+
+
+def lines_with_unknown_customer(lines: DataFrame, dims: Dimensions) -> DataFrame:
+    """Lines whose other keys resolve, under ``customer_key`` 0 where the customer doesn't."""
     unknown = F.lit(0).cast("bigint")
     named = resolve_keys(lines.where(F.col("customer_id").isNotNull()), dims)
     guests = _other_keys(star_lines(lines.where(F.col("customer_id").isNull())), dims)
     keyed = named.withColumn("customer_key", F.coalesce("customer_key", unknown)).unionByName(
         guests.withColumn("customer_key", unknown)
     )
-    # Saved once: the numbering reads it three times.
-    return fact_rows(checkpointed(keyed.dropna(subset=["product_key", "date_key", "country_key"])), load_ts)
+    return keyed.dropna(subset=["product_key", "date_key", "country_key"])

@@ -420,6 +420,33 @@ def build_star_run(spark, folder):
     return counts
 
 
+def _star_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _raw(spark, folder), tables.country_regions(spark, folder), tables.category_keywords(spark, folder)
+
+
+def append_extracts_to_star(spark, folder):
+    """Append the extract files to the published star, if they have new lines; the fact after the load."""
+    from tillroll.plans import appending
+    from tillroll.sources import extracts
+
+    run = appending.append_lines(
+        spark,
+        extracts.ingest_extract_lines(tables.extract_lines(spark, folder)),
+        *_star_inputs(spark, folder),
+        base=_published_run(spark, folder),
+        root=warehouse_root(spark, folder, "star-with-extracts"),
+    )
+    return star_build.read_table(spark, *run, "fact_sales").drop("created_at")
+
+
+def build_lossless_star(spark, folder):
+    """Store a star that keeps guests, and every line it leaves out; where each raw line went."""
+    from tillroll.plans import lossless
+
+    root = warehouse_root(spark, folder, "lossless")
+    return lossless.line_places(spark, root, lossless.build_lossless_star(spark, *_star_inputs(spark, folder), root))
+
+
 # ---------------------------------------------------------------------------
 # Extract files
 

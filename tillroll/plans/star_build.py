@@ -18,6 +18,7 @@ and never a run that stopped part way.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,15 +110,31 @@ def write_table(df: DataFrame, root: str, run_id: str, name: str) -> str:
     return path
 
 
+#: Names, in a run that was appended to another, the folder of that other run.
+EXTENDS = "_EXTENDS"
+
+
+def run_chain(spark: SparkSession, root: str, run_id: str) -> list[str]:
+    """Folders of a run and of those it was appended to, newest first."""
+    chain = [snapshots.run_path(root, run_id)]
+    while fs.exists(spark, f"{chain[-1]}/{EXTENDS}"):
+        chain.append(fs.read_text(spark, f"{chain[-1]}/{EXTENDS}"))
+    return chain
+
+
 def read_table(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
-    """A stored star table, read with its fixed schema (so an empty table reads too)."""
+    """A stored star table, read with its fixed schema (so an empty table reads too).
+
+    The fact of an appended run is made up of the rows of its whole chain.
+    """
     from pyspark.sql import types as T
 
     schema = SCHEMAS[name]
     if name == "fact_sales":
         schema = T.StructType(schema.fields + [T.StructField("month_key", T.IntegerType())])
-    df = spark.read.schema(schema).parquet(f"{snapshots.run_path(root, run_id)}/{name}")
-    return conform(df, SCHEMAS[name])
+    folders = run_chain(spark, root, run_id) if name == "fact_sales" else [snapshots.run_path(root, run_id)]
+    parts = [spark.read.schema(schema).parquet(f"{folder}/{name}") for folder in folders]
+    return conform(reduce(DataFrame.unionAll, parts), SCHEMAS[name])
 
 
 def read_star(spark: SparkSession, root: str, run_id: str) -> Star:
@@ -148,6 +165,13 @@ class CheckFailed(RuntimeError):
     """A stored table failed a load check; the run is left unpublished."""
 
 
+def require(checks: DataFrame, run_id: str) -> None:
+    """Raise ``CheckFailed`` unless all ``checks`` of the run passed."""
+    failed = checks.where(~F.col("passed")).select("check").collect()
+    if failed:
+        raise CheckFailed(f"run {run_id} failed checks: {[r['check'] for r in failed]}")
+
+
 def fact_checks(built_summary: DataFrame, star: Star) -> DataFrame:
     """The load checks: row count, revenue and orphans per foreign key.
 
@@ -179,7 +203,7 @@ def fact_checks(built_summary: DataFrame, star: Star) -> DataFrame:
     return rc.unionByName(rv).unionByName(orphans)
 
 
-def store_fact(spark, clean: DataFrame, dims: Dimensions, root: str, run_id: str, load_ts) -> DataFrame:
+def store_fact(spark, clean: DataFrame, dims: Dimensions, root: str, run_id: str, load_ts, after: int = 0) -> DataFrame:
     """Build and store the fact, then check the stored copy against the build.
 
     The keyed lines are written to a staging folder of the run first and
@@ -194,7 +218,7 @@ def store_fact(spark, clean: DataFrame, dims: Dimensions, root: str, run_id: str
     staged = spark.read.schema(keyed.schema).parquet(stage)
     summary = validation.fact_summary(facts.round_money(staged))
     summary = spark.createDataFrame(summary.collect(), summary.schema)  # one row, needed after the stage is gone
-    write_table(facts.fact_rows(staged, load_ts), root, run_id, "fact_sales")
+    write_table(facts.fact_rows(staged, load_ts, after=after), root, run_id, "fact_sales")
     fs.remove_stage(spark, stage)
     stored = Star(
         dims.customer, dims.product, dims.date, dims.country, read_table(spark, root, run_id, "fact_sales")
@@ -220,18 +244,13 @@ def build_star_run(
     clean_and_store(spark, raw, root, run_id)
     clean = snapshots.read_snapshot(spark, root, run_id, "cleaned")
     dims = store_dimensions(spark, clean, regions, keywords, root, run_id, load_ts)
-    checks = store_fact(spark, clean, dims, root, run_id, load_ts)
-    failed = checks.where(~F.col("passed")).select("check").collect()
-    if failed:
-        raise CheckFailed(f"run {run_id} failed checks: {[r['check'] for r in failed]}")
+    require(store_fact(spark, clean, dims, root, run_id, load_ts), run_id)
     snapshots.mark_complete(spark, root, run_id)
     return run_id, stored_counts(spark, root, run_id)
 
 
 def stored_counts(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """Row counts of the stored tables of a run, and of its cleaned lines."""
-    from functools import reduce
-
     parts = []
     for name in [*STAR_TABLES, "cleaned"]:
         df = (
