@@ -19,6 +19,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from tillroll.llm.common import byte_letters
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
-#: Encoded pieces that a task remembers (some 150 MB), and the longest that it remembers.
+#: Encoded pieces that a Python worker remembers (some 150 MB), and the longest that it remembers.
 REMEMBERED = 700_000
 LONGEST_REMEMBERED = 64
 
@@ -100,6 +101,12 @@ class PieceEncoder:
         return b"".join(out[:-1])
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: str, dtype: np.dtype) -> PieceEncoder:
+    """The encoder of this Python worker: later tasks find the pieces that earlier ones encoded."""
+    return PieceEncoder(tokenizer_file, dtype)
+
+
 def token_type(tokenizer_file: str, end_id: int) -> np.dtype:
     """The smallest unsigned type that holds every id."""
     from tokenizers import Tokenizer
@@ -170,7 +177,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        encoder = PieceEncoder(tokenizer_file, dtype)
+        encoder = piece_encoder(tokenizer_file, dtype)
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}"
         count, writer = 0, None
