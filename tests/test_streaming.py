@@ -1,5 +1,6 @@
 """Streaming jobs give the batch results, across batch boundaries and a restart."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, reports
 from tillroll.sources import extracts, tables
 from tillroll.streaming import extracts as extract_stream
-from tillroll.streaming import invoices
+from tillroll.streaming import invoices, visits
 from tillroll.streaming.common import run_to_end
 
 
@@ -63,3 +64,30 @@ def test_extract_stream_ignores_redelivery(spark, data_root):
     )
     days = {r["delivery_day"]: (r["valid_lines"], r["bad_lines"]) for r in extract_stream.daily_counts(spark, sink).collect()}
     assert sum(v for v, _ in days.values()) == extracts.ingest_extract_lines(lines).count()
+
+
+def test_visits_join_late_lines_across_batches_and_a_restart(spark, data_root, tmp_path):
+    raw = tables.invoice_lines(spark, f"{data_root}/odd")
+    top = raw.agg(F.max("source_order")).first()[0] + 1
+    # One line in fifty arrives at the very end, when its customer's visits of that time are closed.
+    raw = raw.withColumn("source_order", F.when(F.col("source_order") % 50 == 0, F.col("source_order") + top).otherwise(F.col("source_order")))
+    landing, sink, checkpoint = (str(tmp_path / x) for x in ("in", "out", "checkpoint"))
+    for lo, hi in ((0, top // 3), (top // 3, top), (top, 2 * top)):
+        _deliver(raw, landing, lo, hi)
+        stream = invoices.read_invoice_stream(spark, landing)
+        run_to_end(invoices.start_clean_stream(spark, stream, sink, checkpoint, followers=[visits.update_visits]))
+    expected, lines = [], {}
+    for r in cleaning.clean_lines(raw).where("invoice_date is not null").collect():
+        lines.setdefault(r["customer_id"], []).append(r)
+    for customer, bought in lines.items():
+        bought.sort(key=lambda r: r["invoice_date"])
+        visit = []
+        for r in [*bought, None]:
+            if visit and (r is None or r["invoice_date"] - visit[-1]["invoice_date"] > dt.timedelta(minutes=30)):
+                orders = {x["invoice_no"] for x in visit} - {None}
+                sums = sum(x["quantity"] for x in visit), sum(x["total_amount"] for x in visit)
+                expected.append((customer, visit[0]["invoice_date"], visit[-1]["invoice_date"], len(orders), *sums))
+                visit = []
+            visit.append(r)
+    assert sorted(map(tuple, visits.customer_visits(spark, sink).collect())) == sorted(expected)
+    assert spark.read.parquet(f"{sink}/{visits.CLOSED}").count() > 0

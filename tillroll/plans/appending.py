@@ -41,8 +41,10 @@ def unknown_lines(delivered: DataFrame, known: DataFrame) -> DataFrame:
 
     Only known lines of the delivered period are read.
     """
-    first, last = delivered.agg(F.min("invoice_date"), F.max("invoice_date")).first()
-    known = known.where(F.col("invoice_date").between(F.lit(first), F.lit(last)))
+    # As text, the times don't depend on any time zone.
+    ends = [F.min("invoice_date").cast("string"), F.max("invoice_date").cast("string")]
+    first, last = [F.lit(x).cast("timestamp_ntz") for x in delivered.agg(*ends).first()]
+    known = known.where(F.col("invoice_date").between(first, last))
     return delivered.alias("a").join(known.alias("b"), _is_same(RAW_COLUMNS), "left_anti")
 
 

@@ -11,7 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, dimensions, facts, profiling, purchases, reports, validation
+from tillroll.operators import (
+    cleaning,
+    clusters,
+    cube,
+    dimensions,
+    facts,
+    forecast,
+    profiling,
+    purchases,
+    reports,
+    sequences,
+    similar_codes,
+    validation,
+)
 from tillroll.operators.star import Star
 from tillroll.plans import star_build
 from tillroll.plans.workspace import job_root
@@ -323,6 +336,30 @@ def product_return_rate(spark, folder):
     return reports.product_return_rate(published_star(spark, folder), cleaning.return_lines(_raw(spark, folder)))
 
 
+def revenue_cube(spark, folder):
+    """Store daily summaries of the published star and report every level from them."""
+    return cube.revenue_cube(_stored(spark, cube.daily_summaries(published_star(spark, folder)), "daily_summaries"))
+
+
+def next_product_sequences(spark, folder):
+    return sequences.next_product_sequences(published_star(spark, folder))
+
+
+def similar_product_codes(spark, folder):
+    return similar_codes.similar_product_codes(published_star(spark, folder).dim_product)
+
+
+def category_forecast(spark, folder):
+    """Store the forecast and its errors on the last four weeks; the forecast."""
+    made = _stored(spark, forecast.category_forecast(published_star(spark, folder)), "category_forecast")
+    _stored(spark, forecast.forecast_errors(made), "forecast_errors")
+    return made
+
+
+def customer_clusters(spark, folder):
+    return clusters.customer_clusters(published_star(spark, folder))
+
+
 def product_pairs(spark, folder):
     return purchases.product_pairs(published_star(spark, folder))
 
