@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, reports
 from tillroll.sources import extracts, tables
 from tillroll.streaming import extracts as extract_stream
-from tillroll.streaming import invoices, visits
+from tillroll.streaming import invoices, returns, visits
 from tillroll.streaming.common import run_to_end
 
 
@@ -91,3 +91,26 @@ def test_visits_join_late_lines_across_batches_and_a_restart(spark, data_root, t
             visit.append(r)
     assert sorted(map(tuple, visits.customer_visits(spark, sink).collect())) == sorted(expected)
     assert spark.read.parquet(f"{sink}/{visits.CLOSED}").count() > 0
+
+
+def test_returns_meet_the_sales_of_ninety_days_in_any_order(spark, data_root, tmp_path):
+    raw = tables.invoice_lines(spark, f"{data_root}/odd")
+    top = raw.agg(F.max("source_order")).first()[0] + 1
+    # Every tenth line arrives at the very end.
+    late = F.when(F.col("source_order") % 10 == 0, F.col("source_order") + top).otherwise(F.col("source_order"))
+    raw = raw.withColumn("source_order", late)
+    landing, sink, checkpoint = (str(tmp_path / x) for x in ("in", "out", "checkpoint"))
+    for lo, hi in ((0, top // 3), (top // 3, top), (top, 2 * top)):
+        _deliver(raw, landing, lo, hi)
+        stream = invoices.read_invoice_stream(spark, landing)
+        run_to_end(returns.start_return_stream(spark, stream, sink, checkpoint))
+    sold, expected = {}, []
+    for r in cleaning.clean_lines(raw).where("invoice_date is not null and stock_code is not null").collect():
+        sold.setdefault((r["customer_id"], r["stock_code"].strip()), []).append((r["invoice_date"], r["quantity"]))
+    for r in cleaning.return_lines(raw).dropna(subset=["customer_id", "stock_code", "invoice_date"]).collect():
+        until, units = r["invoice_date"], -r["quantity"]
+        sales = sold.get((r["customer_id"], r["stock_code"].strip().upper()), ())
+        bought = sum(n for time, n in sales if until - dt.timedelta(days=90) <= time <= until)
+        expected.append((r["source_order"], r["customer_id"], units, bought, bought >= units))
+    assert sorted(map(tuple, returns.checked_returns(spark, sink).collect())) == sorted(expected)
+    assert {e[4] for e in expected} == {True, False}
