@@ -46,6 +46,7 @@ def communication_matrix(parts: list[int], shards: list[int], seed: int) -> np.n
 def shuffle_into_shards(df: DataFrame, shards: int, keys: list[str], seed: int = 0) -> DataFrame:
     """``df``, all columns, with ``shard`` (from 0) and ``slot`` (from 0, gapless in each shard).
 
+    Old columns of these two names are replaced.
     Shard sizes differ by one row at most.  The random orders are hashes of
     ``keys`` and the seed, so a task that runs again gives the same result;
     rows that are equal in all keys are interchangeable.  A shard's slots are
@@ -83,5 +84,5 @@ def shuffle_into_shards(df: DataFrame, shards: int, keys: list[str], seed: int =
     order = Window.partitionBy("shard", "_range").orderBy("_second")
     placed = rows.withColumn("_place", F.row_number().over(order)).join(F.broadcast(starts), ["shard", "_range"])
     return placed.select(
-        *[F.col("_row")[c].alias(c) for c in df.columns], "shard", (F.col("_start") + F.col("_place") - 1).alias("slot")
+        *[F.col("_row")[c].alias(c) for c in df.columns if c not in ("shard", "slot")], "shard", (F.col("_start") + F.col("_place") - 1).alias("slot")
     )
