@@ -64,3 +64,45 @@ def test_hot_duplicate_group_and_hot_customer(spark):
     # A null country is a member of the country dimension, so every kept line resolves.
     fact = facts.fact_sales(clean, dims)
     assert sorted(r["sales_id"] for r in fact.collect()) == list(range(1, len(kept) + 1))
+
+
+def test_one_customer_with_a_third_of_the_lines_is_joined_by_several_tasks(spark):
+    when = dt.datetime(2011, 5, 1, 10, 0)
+    customer = F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(100 + F.col("id") % 5000)
+    lines = spark.range(0, 300_000, numPartitions=12).select(
+        F.col("id").alias("source_order"),
+        F.col("id").cast("string").alias("invoice_no"),
+        F.lit("A").alias("stock_code"),
+        F.lit(when).cast("timestamp_ntz").alias("invoice_date"),
+        customer.alias("customer_id"),
+        F.lit("France").alias("country"),
+    )
+    customers = spark.range(6_000).select(F.col("id").alias("customer_id"), (F.col("id") + 1).alias("customer_key"))
+    dims = Dimensions(
+        customers,
+        spark.createDataFrame([("A", 1)], "stock_code string, product_key long"),
+        spark.createDataFrame([(when.date(), 20110501)], "full_date date, date_key int"),
+        spark.createDataFrame([("France", 1)], "country_name string, country_key long"),
+    )
+    # Sizes at which Spark splits a partition, scaled down to the size of the test.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        keyed = facts.resolve_keys(lines, dims)
+        wrong = keyed.where(~F.col("customer_key").eqNullSafe(F.col("customer_id") + 1) | F.col("product_key").isNull())
+        assert keyed.count() == 300_000 and wrong.isEmpty()
+        found = keyed.select("source_order", "customer_key")
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan, plan
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
