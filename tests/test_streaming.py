@@ -66,6 +66,17 @@ def test_extract_stream_ignores_redelivery(spark, data_root):
     assert sum(v for v, _ in days.values()) == extracts.ingest_extract_lines(lines).count()
 
 
+def test_many_small_extract_files_share_a_batch(spark, tmp_path):
+    landing, sink, checkpoint = (str(tmp_path / x) for x in ("in", "out", "checkpoint"))
+    # Made-up lines, one for each file.
+    line = F.lit("2000000001,55,TOY,2,2024-01-11 09:05:00,2.95,1234567,France").cast("binary")
+    files = spark.range(20).select(F.format_string("pos_%04d_20240111.csv", "id").alias("file_name"), F.lit(1).alias("line_no"), line.alias("raw"))
+    files.write.partitionBy("file_name").parquet(landing)
+    run_to_end(extract_stream.start_extract_stream(spark, extract_stream.read_extract_stream(spark, landing), sink, checkpoint))
+    assert extract_stream.ingested_lines(spark, sink).count() == 20
+    assert len(list((tmp_path / "out" / "valid").iterdir())) == 1
+
+
 def test_visits_join_late_lines_across_batches_and_a_restart(spark, data_root, tmp_path):
     raw = tables.invoice_lines(spark, f"{data_root}/odd")
     top = raw.agg(F.max("source_order")).first()[0] + 1

@@ -43,11 +43,15 @@ BAD_SCHEMA = "file_name string, line_no int, line string, reason string"
 COUNT_SCHEMA = "delivery_day date, valid_lines bigint, bad_lines bigint"
 
 
-def read_extract_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
-    """Extract lines arriving as Parquet files under ``landing`` (partitioned by file name)."""
+def read_extract_stream(spark: SparkSession, landing: str, bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """Extract lines arriving as Parquet files under ``landing`` (partitioned by file name).
+
+    A batch is bounded by its bytes, since each batch costs seconds and
+    extract files are small and many.
+    """
     return (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(landing)
         .select("file_name", "line_no", "raw")
     )
