@@ -75,6 +75,8 @@ def test_many_small_extract_files_share_a_batch(spark, tmp_path):
     run_to_end(extract_stream.start_extract_stream(spark, extract_stream.read_extract_stream(spark, landing), sink, checkpoint))
     assert extract_stream.ingested_lines(spark, sink).count() == 20
     assert len(list((tmp_path / "out" / "valid").iterdir())) == 1
+    assert [tuple(r) for r in extract_stream.daily_counts(spark, sink).collect()] == [(dt.date(2024, 1, 11), 20, 0)]
+    assert len(list((tmp_path / "out" / "day_counts").iterdir())) == 1
 
 
 def test_visits_join_late_lines_across_batches_and_a_restart(spark, data_root, tmp_path):
