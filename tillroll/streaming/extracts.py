@@ -44,7 +44,7 @@ COUNT_SCHEMA = "delivery_day date, valid_lines bigint, bad_lines bigint"
 
 
 def read_extract_stream(spark: SparkSession, landing: str, bytes_per_batch: int = 256 << 20) -> DataFrame:
-    """Extract lines arriving as Parquet files under ``landing`` (partitioned by file name).
+    """Extract lines arriving as Parquet files under ``landing``.
 
     A batch is bounded by its bytes, since each batch costs seconds and
     extract files are small and many.
