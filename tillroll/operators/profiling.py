@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.cleaning import maybe_repeated
 from tillroll.operators.keys import quantiles
 from tillroll.operators.validation import merge_rows
 from tillroll.schemas import RAW_COLUMNS
@@ -182,7 +183,8 @@ def profile_anomalies(raw: DataFrame) -> DataFrame:
 
 def profile_duplicates(raw: DataFrame) -> DataFrame:
     """Lines repeating an earlier line in all eight columns (group size - 1, summed)."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    repeated, _ = maybe_repeated(raw)  # all others are groups of one
+    groups = repeated.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_lines"))
 
 
