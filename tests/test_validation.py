@@ -101,3 +101,12 @@ def test_reload_gives_the_same_star(spark, data_root):
     second, _ = star_build.build_star_run(spark, *args, root)
     diff = validation.star_differences(star_build.read_star(spark, root, first), star_build.read_star(spark, root, second))
     assert all(r["passed"] for r in diff.collect())
+
+
+def test_two_stars_are_compared_in_one_pass(spark):
+    first = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    second = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (3, "c")], "k int, v string")
+    found = validation.star_differences(Star(*[first] * 5), Star(*[second] * 5))
+    assert {(r["rows_first"], r["rows_second"], r["differing_rows"], r["passed"]) for r in found.collect()} == {(3, 4, 3, False)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 5 * 2 * 2  # each table is read to count its rows, and once to compare them
