@@ -122,3 +122,10 @@ def test_many_small_csv_files_and_many_keywords(spark, tmp_path):
     keywords = spark.createDataFrame([(f"K{i:04d}", f"c{i}", i) for i in range(3000)], "keyword string, category string, priority int")
     texts = spark.createDataFrame([("A K2999 K0100",), ("none",), (None,)], "d string")
     assert [r[0] for r in texts.select(category_of(F.col("d"), keywords)).collect()] == ["c100", "General Giftware", "Uncategorized"]
+
+
+def test_lines_of_one_csv_file_stay_in_many_tasks(spark, tmp_path, capsys):
+    (tmp_path / "raw.csv").write_text("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n1,A,box,1,2024-01-01 10:00:00,1.5,7.0,France\n")
+    read_raw_csv(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(_path" not in plan

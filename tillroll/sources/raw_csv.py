@@ -67,8 +67,9 @@ def read_raw_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> D
     # One numeric position per split: files in path order, then split offsets.
     # The two sources of paths write a different number of slashes after the scheme.
     listed = [(i, re.sub("^([^:/]+):/+", r"\1:/", path)) for i, path in enumerate(sorted(text.inputFiles()))]
+    # Joined by a shuffle, all lines of a file would go to one task.
     files = spark.createDataFrame(listed, "_file bigint, _path string")
-    located = typed.withColumn("_path", F.regexp_replace("_path", "^([^:/]+):/+", "$1:/")).join(files, "_path", "left").withColumn(
+    located = typed.withColumn("_path", F.regexp_replace("_path", "^([^:/]+):/+", "$1:/")).join(F.broadcast(files), "_path", "left").withColumn(
         "_pos", F.coalesce("_file", F.lit(-1)) * F.lit(1 << 42) + F.col("_start")
     )
     numbered = number_rows(located, ["_pos", "_row"], "source_order")
